@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import reports
+from ledgerline.plans import analytics, reports
 from ledgerline.plans.common import default_customer_name
 from ledgerline.sources.store import ShopStore
 
@@ -69,3 +69,45 @@ def monthly_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def longest_order_gap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.longest_order_gap(_store(spark, folder))
+
+
+# -- customer, product and region analytics ---------------------------------
+
+def customer_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_sales_profile(_store(spark, folder))
+
+
+def region_quarter_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.region_quarter_sales(_store(spark, folder))
+
+
+def category_product_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_product_rank(_store(spark, folder))
+
+
+def customer_rank_in_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_rank_in_country(_store(spark, folder))
+
+
+def region_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.region_year_growth(_store(spark, folder))
+
+
+def customer_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_running_total(_store(spark, folder))
+
+
+def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_per_month(_store(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rfm_scores(_store(spark, folder))
+
+
+def category_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_sales_by_region(_store(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_store(spark, folder))
