@@ -12,9 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, reports
+from ledgerline.operators import integrity
+from ledgerline.plans import analytics, reports, store_jobs
 from ledgerline.plans.common import default_customer_name
-from ledgerline.sources.store import ShopStore
+from ledgerline.schema import CUSTOMERS, ORDER_DETAILS
+from ledgerline.sources import tablestore
+from ledgerline.sources.store import ShopStore, read_shop_table
+from ledgerline.sources.tablestore import TableStore, scratch_folder
 
 
 def _store(spark: SparkSession, folder: str) -> ShopStore:
@@ -111,3 +115,64 @@ def category_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_cohort_retention(_store(spark, folder))
+
+
+# -- integrity, cleaning and table writes on the stored database -------------
+
+def _output_store(spark: SparkSession, purpose: str, output: str | None) -> TableStore:
+    return TableStore(spark, output or scratch_folder(spark, purpose))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.store_not_null(_store(spark, folder).tables()).orderBy(
+        "TableName", "KeyValue", "ColumnName")
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.store_primary_key(_store(spark, folder).tables()).orderBy(
+        "TableName", "KeyValue")
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.store_foreign_key(_store(spark, folder).tables()).orderBy(
+        "ChildTable", "ChildKey", "ColumnName")
+
+
+def store_integrity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.integrity_summary(_store(spark, folder).tables()).orderBy(
+        "TableName", "CheckName")
+
+
+def cascade_delete(spark: SparkSession, folder: str, region_id: int = 1,
+                   output: str | None = None) -> DataFrame:
+    store = _store(spark, folder)
+    out = _output_store(spark, "cascade-delete", output)
+    return store_jobs.cascade_delete_region(store, out, region_id).orderBy("TableName")
+
+
+def clean_order_details(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    out = _output_store(spark, "clean-order-details", output)
+    return store_jobs.write_clean_order_lines(_store(spark, folder), out).orderBy("OrderID")
+
+
+def assign_ordered_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return store_jobs.ordered_order_ids(_store(spark, folder)).orderBy("Seq")
+
+
+def replace_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    out = _output_store(spark, "replace-table", output)
+    customers = read_shop_table(spark, folder, "shop_customers")
+    return tablestore.replace_table(out, "shop_customers", customers, CUSTOMERS).orderBy("CustomerID")
+
+
+def append_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    out = _output_store(spark, "append-rows", output)
+    details = read_shop_table(spark, folder, "shop_order_details")
+    tablestore.replace_table(out, "shop_order_details", details, ORDER_DETAILS)
+    return tablestore.append_rows(out, "shop_order_details", details, ORDER_DETAILS)
+
+
+def sql_over_tables(spark: SparkSession, folder: str, statement: str | None = None,
+                    args: dict | None = None) -> DataFrame:
+    return store_jobs.sql_over_tables(spark, _store(spark, folder),
+                                      statement or store_jobs.DEFAULT_STORE_SQL, args)
