@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import integrity
-from ledgerline.plans import analytics, reports, store_jobs
+from ledgerline.operators import integrity, keys, reshape
+from ledgerline.plans import analytics, load, normalize, reports, store_jobs
 from ledgerline.plans.common import default_customer_name
-from ledgerline.schema import CUSTOMERS, ORDER_DETAILS
+from ledgerline.schema import CUSTOMERS, LIST_FIELDS, ORDER_DETAILS
+from ledgerline.sources import export as export_source
 from ledgerline.sources import tablestore
+from ledgerline.sources.export import read_export_table
 from ledgerline.sources.store import ShopStore, read_shop_table
 from ledgerline.sources.tablestore import TableStore, scratch_folder
 
@@ -176,3 +178,147 @@ def sql_over_tables(spark: SparkSession, folder: str, statement: str | None = No
                     args: dict | None = None) -> DataFrame:
     return store_jobs.sql_over_tables(spark, _store(spark, folder),
                                       statement or store_jobs.DEFAULT_STORE_SQL, args)
+
+
+# -- the export: reading, validating and normalizing -------------------------
+
+def _export(spark: SparkSession, folder: str) -> DataFrame:
+    return read_export_table(spark, f"{folder}/export_lines.parquet")
+
+
+def _valid(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.valid_export_lines(_export(spark, folder))
+
+
+def read_wide_export(spark: SparkSession, folder: str) -> DataFrame:
+    return export_source.read_wide_export(_export(spark, folder)).orderBy("LineOrder")
+
+
+def dedup_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return export_source.dedup_export_lines(_export(spark, folder)).orderBy("batch_id", "line_no")
+
+
+def validate_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Malformed lines and their reason; the whole lines go to a quarantine table."""
+    out = _output_store(spark, "validate-export", output)
+    out.commit(replace={"export_quarantine": normalize.quarantined_export_lines(
+        _export(spark, folder))})
+    return out.read("export_quarantine").select("batch_id", "line_no", "Reason").orderBy(
+        "batch_id", "line_no")
+
+
+def unnest_linked_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.unnest_linked_lists(
+        _valid(spark, folder), LIST_FIELDS, keep=("batch_id", "line_no")
+    ).orderBy("batch_id", "line_no", "Position")
+
+
+def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.distinct_members(_valid(spark, folder), ["Country", "Region"]).orderBy(
+        "Country", "Region")
+
+
+def split_person_name(spark: SparkSession, folder: str) -> DataFrame:
+    names = _valid(spark, folder).select("Name").distinct()
+    return reshape.split_person_name(names).orderBy("Name")
+
+
+def resolve_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    countries = read_shop_table(spark, folder, "shop_countries")
+    lookup = keys.build_lookup(countries, "Country", "Country", "CountryID")
+    lines = _valid(spark, folder).select("batch_id", "line_no", "Country")
+    return keys.resolve_foreign_key(lines, lookup, "Country", "CountryID", "country").select(
+        "batch_id", "line_no", "CountryID").orderBy("batch_id", "line_no")
+
+
+def dim_region(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.dim_region(_valid(spark, folder)).orderBy("RegionID")
+
+
+def lookup_region(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.lookup_region(normalize.dim_region(_valid(spark, folder))).orderBy("Region")
+
+
+def dim_country(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _valid(spark, folder)
+    return normalize.dim_country(valid, normalize.lookup_region(normalize.dim_region(valid))
+                                 ).orderBy("CountryID")
+
+
+def _countries(valid: DataFrame) -> DataFrame:
+    return normalize.dim_country(valid, normalize.lookup_region(normalize.dim_region(valid)))
+
+
+def lookup_country(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.lookup_country(_countries(_valid(spark, folder))).orderBy("Country")
+
+
+def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _valid(spark, folder)
+    return normalize.dim_customer(valid, normalize.lookup_country(_countries(valid))
+                                  ).orderBy("CustomerID")
+
+
+def lookup_customer(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _valid(spark, folder)
+    customers = normalize.dim_customer(valid, normalize.lookup_country(_countries(valid)))
+    return normalize.lookup_customer(customers).orderBy("Name")
+
+
+def dim_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.dim_product_category(_valid(spark, folder)).orderBy("ProductCategoryID")
+
+
+def lookup_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    categories = normalize.dim_product_category(_valid(spark, folder))
+    return normalize.lookup_product_category(categories).orderBy("ProductCategory")
+
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _valid(spark, folder)
+    lookup = normalize.lookup_product_category(normalize.dim_product_category(valid))
+    return normalize.dim_product(valid, lookup).orderBy("ProductID")
+
+
+def lookup_product(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _valid(spark, folder)
+    lookup = normalize.lookup_product_category(normalize.dim_product_category(valid))
+    return normalize.lookup_product(normalize.dim_product(valid, lookup)).orderBy("ProductName")
+
+
+def fact_order_detail(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _valid(spark, folder).checkpoint(eager=True)
+    return normalize.normalize(valid).order_details.orderBy("OrderID")
+
+
+def normalize_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    out = _output_store(spark, "normalize-export", output)
+    return load.normalize_export(_export(spark, folder), out).order_details.orderBy("OrderID")
+
+
+def export_sales_by_region(spark: SparkSession, folder: str, output: str | None = None
+                           ) -> DataFrame:
+    out = _output_store(spark, "export-sales-by-region", output)
+    return reports.sales_by_region(load.normalize_export(_export(spark, folder), out))
+
+
+def export_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.price_conflicts(_valid(spark, folder))
+
+
+def namesake_customers(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _valid(spark, folder)
+    customers = normalize.dim_customer(valid, normalize.lookup_country(_countries(valid)))
+    return normalize.namesakes(valid, customers)
+
+
+def late_export_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.late_batches(_valid(spark, folder))
+
+
+def pack_wide_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The store as wide export lines; the text file goes to ``output`` (or a scratch folder)."""
+    packed = load.pack_wide_export(_store(spark, folder))
+    target = output or scratch_folder(spark, "pack-wide-export")
+    load.write_export_text(packed, target)
+    return packed
