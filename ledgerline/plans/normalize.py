@@ -268,3 +268,145 @@ def late_batches(valid: DataFrame, late_after_days: int = 30) -> DataFrame:
         .where(F.col("LatePositions") > 0)
         .orderBy("batch_id")
     )
+
+
+# ---------------------------------------------------------------------------
+# The same load steps in plain SQL over the landed ``export_lines`` table
+# (DuckDB dialect), for cross-checking.
+
+_ANY_ITEM = "list_bool_or(list_transform(string_split({col}, ';'), lambda x: {bad}))"
+_BAD_QUANTITY = _ANY_ITEM.format(col="QuantityOrderded",
+                                 bad="NOT regexp_full_match(x, '[0-9]+')")
+_BAD_DATE = _ANY_ITEM.format(
+    col="OrderDate",
+    bad="(NOT regexp_full_match(x, '[0-9]{8}') OR try_strptime(x, '%Y%m%d') IS NULL)")
+_BAD_PRICE = _ANY_ITEM.format(col="ProductUnitPrice",
+                              bad="NOT regexp_full_match(x, '[0-9]+([.][0-9]{1,2})?')")
+_FIRST = "split_part(Name, ' ', 1)"
+_REST = "substr(Name, strpos(Name, ' ') + 1)"
+_REASON = f"""CASE
+  WHEN Name IS NULL OR Address IS NULL OR City IS NULL OR Country IS NULL OR Region IS NULL
+    OR ProductName IS NULL OR ProductCategory IS NULL OR ProductCategoryDescription IS NULL
+    OR ProductUnitPrice IS NULL OR QuantityOrderded IS NULL OR OrderDate IS NULL
+    THEN 'short_line'
+  WHEN strpos(Name, ' ') = 0 OR {_FIRST} = '' OR {_REST} = ''
+    OR regexp_matches({_FIRST}, '^\\s|\\s$') OR regexp_matches({_REST}, '^\\s|\\s$')
+    THEN 'bad_name'
+  WHEN {_BAD_QUANTITY} THEN 'bad_quantity'
+  WHEN {_BAD_DATE} THEN 'bad_date'
+  WHEN {_BAD_PRICE} THEN 'bad_price'
+END"""
+
+_DISTINCT = "d AS (SELECT DISTINCT * FROM export_lines)"
+_VALID = f"{_DISTINCT}, v AS (SELECT * FROM d WHERE ({_REASON}) IS NULL)"
+
+
+def _positions_sql(lists: tuple[str, ...], name: str, extra: str = "") -> str:
+    sizes = [f"len(string_split({c}, ';'))" for c in lists]
+    cut = sizes[0] if len(sizes) == 1 else f"least({', '.join(sizes)})"
+    items = ", ".join(f"string_split({c}, ';')[i] AS {c}" for c in lists)
+    return (f"{name} AS (SELECT batch_id, line_no{extra}, i AS Position, {items} FROM "
+            f"(SELECT *, unnest(generate_series(1, {cut})) AS i "
+            f"FROM v))")
+
+
+_REGIONS = """regions AS (SELECT row_number() OVER (ORDER BY Region) AS RegionID, Region
+  FROM (SELECT DISTINCT Region FROM v))"""
+_COUNTRIES = """countries AS (SELECT row_number() OVER (ORDER BY Country, RegionID) AS CountryID,
+  Country, RegionID FROM (SELECT DISTINCT v.Country, r.RegionID FROM v
+  JOIN (SELECT Region, max(RegionID) AS RegionID FROM regions GROUP BY Region) r
+  ON v.Region = r.Region))"""
+_COUNTRY_LOOKUP = ("country_lookup AS (SELECT Country, max(CountryID) AS CountryID "
+                   "FROM countries GROUP BY Country)")
+_CUSTOMERS = f"""customers AS (SELECT row_number() OVER (
+    ORDER BY FirstName || LastName, FirstName, Address, City, CountryID) AS CustomerID,
+  FirstName, LastName, Address, City, CountryID FROM (
+  SELECT DISTINCT {_FIRST} AS FirstName, {_REST} AS LastName, Address, City, k.CountryID
+  FROM v JOIN country_lookup k ON v.Country = k.Country))"""
+_CUSTOMER_LOOKUP = ("customer_lookup AS (SELECT FirstName || ' ' || LastName AS Name, "
+                    "max(CustomerID) AS CustomerID FROM customers GROUP BY 1)")
+_CATEGORIES = f"""{_positions_sql(CATEGORY_LISTS, 'cp')},
+cv AS (SELECT ProductCategory, ProductCategoryDescription,
+              min((batch_id, line_no)) AS first FROM cp GROUP BY 1, 2),
+categories AS (SELECT row_number() OVER (ORDER BY ProductCategory, ProductCategoryDescription)
+    AS ProductCategoryID, ProductCategory, ProductCategoryDescription
+  FROM cv WHERE first = (SELECT min(first) FROM cv c2
+                         WHERE c2.ProductCategory = cv.ProductCategory))"""
+_CATEGORY_LOOKUP = ("category_lookup AS (SELECT ProductCategory, max(ProductCategoryID) AS "
+                    "ProductCategoryID FROM categories GROUP BY 1)")
+_PRODUCTS = f"""{_positions_sql(PRODUCT_LISTS, 'pp')},
+pv AS (SELECT ProductName, ProductUnitPrice, ProductCategory,
+              min((batch_id, line_no)) AS first FROM pp GROUP BY 1, 2, 3),
+pk AS (SELECT DISTINCT pv.ProductName, pv.ProductUnitPrice, k.ProductCategoryID FROM pv
+  JOIN category_lookup k ON pv.ProductCategory = k.ProductCategory
+  WHERE first = (SELECT min(first) FROM pv p2 WHERE p2.ProductName = pv.ProductName)),
+products AS (SELECT row_number() OVER (ORDER BY ProductName, ProductUnitPrice, ProductCategoryID)
+    AS ProductID, ProductName, CAST(ProductUnitPrice AS DECIMAL(18,2)) AS ProductUnitPrice,
+    ProductCategoryID FROM pk)"""
+_PRODUCT_LOOKUP = ("product_lookup AS (SELECT ProductName, max(ProductID) AS ProductID "
+                   "FROM products GROUP BY 1)")
+_FACT = f"""{_positions_sql(FACT_LISTS, 'fp', ', Name')},
+facts AS (SELECT row_number() OVER (ORDER BY fp.batch_id, fp.line_no, fp.Position) AS OrderID,
+    c.CustomerID, p.ProductID, CAST(strptime(fp.OrderDate, '%Y%m%d') AS DATE) AS OrderDate,
+    CAST(fp.QuantityOrderded AS BIGINT) AS QuantityOrdered
+  FROM fp JOIN customer_lookup c ON fp.Name = c.Name
+  JOIN product_lookup p ON fp.ProductName = p.ProductName)"""
+_ALL = (f"{_VALID}, {_REGIONS}, {_COUNTRIES}, {_COUNTRY_LOOKUP}, {_CUSTOMERS}, "
+        f"{_CUSTOMER_LOOKUP}, {_CATEGORIES}, {_CATEGORY_LOOKUP}, {_PRODUCTS}, "
+        f"{_PRODUCT_LOOKUP}, {_FACT}")
+
+DEDUP_EXPORT_LINES_SQL = f"WITH {_DISTINCT} SELECT * FROM d ORDER BY batch_id, line_no"
+READ_WIDE_EXPORT_SQL = f"""WITH {_DISTINCT}
+SELECT row_number() OVER (ORDER BY batch_id, line_no) AS LineOrder, * FROM d ORDER BY LineOrder"""
+VALIDATE_EXPORT_SQL = f"""WITH {_DISTINCT}
+SELECT batch_id, line_no, Reason FROM (SELECT *, {_REASON} AS Reason FROM d)
+WHERE Reason IS NOT NULL ORDER BY batch_id, line_no"""
+UNNEST_LINKED_LISTS_SQL = (f"WITH {_VALID}, {_positions_sql(LIST_FIELDS, 'u')} "
+                           f"SELECT * FROM u ORDER BY batch_id, line_no, Position")
+DISTINCT_MEMBERS_SQL = (f"WITH {_VALID} SELECT DISTINCT Country, Region FROM v "
+                        f"ORDER BY Country, Region")
+SPLIT_PERSON_NAME_SQL = (f"WITH {_VALID} SELECT DISTINCT Name, {_FIRST} AS FirstName, "
+                         f"{_REST} AS LastName FROM v ORDER BY Name")
+RESOLVE_FOREIGN_KEY_SQL = f"""WITH {_VALID}
+SELECT v.batch_id, v.line_no, c.CountryID FROM v JOIN shop_countries c ON v.Country = c.Country
+ORDER BY 1, 2"""
+DIM_REGION_SQL = f"WITH {_ALL} SELECT RegionID, Region FROM regions ORDER BY RegionID"
+LOOKUP_REGION_SQL = (f"WITH {_ALL} SELECT Region, max(RegionID) AS RegionID FROM regions "
+                     f"GROUP BY Region ORDER BY Region")
+DIM_COUNTRY_SQL = f"WITH {_ALL} SELECT * FROM countries ORDER BY CountryID"
+LOOKUP_COUNTRY_SQL = f"WITH {_ALL} SELECT * FROM country_lookup ORDER BY Country"
+DIM_CUSTOMER_SQL = f"WITH {_ALL} SELECT * FROM customers ORDER BY CustomerID"
+LOOKUP_CUSTOMER_SQL = f"WITH {_ALL} SELECT * FROM customer_lookup ORDER BY Name"
+DIM_PRODUCT_CATEGORY_SQL = f"WITH {_ALL} SELECT * FROM categories ORDER BY ProductCategoryID"
+LOOKUP_PRODUCT_CATEGORY_SQL = f"WITH {_ALL} SELECT * FROM category_lookup ORDER BY ProductCategory"
+DIM_PRODUCT_SQL = f"WITH {_ALL} SELECT * FROM products ORDER BY ProductID"
+LOOKUP_PRODUCT_SQL = f"WITH {_ALL} SELECT * FROM product_lookup ORDER BY ProductName"
+FACT_ORDER_DETAIL_SQL = f"WITH {_ALL} SELECT * FROM facts ORDER BY OrderID"
+NORMALIZE_EXPORT_SQL = FACT_ORDER_DETAIL_SQL
+EXPORT_SALES_BY_REGION_SQL = f"""WITH {_ALL}
+SELECT r.Region, CAST(round(sum(p.ProductUnitPrice * f.QuantityOrdered), 2) AS DOUBLE) AS Total
+FROM facts f JOIN products p ON f.ProductID = p.ProductID
+JOIN customers c ON f.CustomerID = c.CustomerID JOIN countries n ON c.CountryID = n.CountryID
+JOIN regions r ON n.RegionID = r.RegionID
+GROUP BY r.Region ORDER BY Total DESC, r.Region"""
+EXPORT_PRICE_CONFLICTS_SQL = f"""WITH {_VALID}, {_positions_sql(PRODUCT_LISTS, 'pp')}
+SELECT ProductName, count(DISTINCT ProductUnitPrice) AS PriceTexts,
+       min(CAST(ProductUnitPrice AS DECIMAL(18,2))) AS MinPrice,
+       max(CAST(ProductUnitPrice AS DECIMAL(18,2))) AS MaxPrice, count(*) AS Positions
+FROM pp GROUP BY ProductName HAVING count(DISTINCT ProductUnitPrice) >= 2 ORDER BY ProductName"""
+NAMESAKE_CUSTOMERS_SQL = f"""WITH {_ALL}, n AS (
+  SELECT FirstName || ' ' || LastName AS Name, count(*) AS CustomerRows,
+         max(CustomerID) AS KeptCustomerID,
+         count(DISTINCT (Address, City, CountryID)) AS Addresses
+  FROM customers GROUP BY 1 HAVING count(*) >= 2)
+SELECT n.*, (SELECT count(*) FROM facts f WHERE f.CustomerID = n.KeptCustomerID) AS OrderLines
+FROM n ORDER BY Name"""
+LATE_EXPORT_BATCHES_SQL = f"""WITH {_VALID}, {_positions_sql(FACT_LISTS, 'fp', ', received_at')},
+x AS (SELECT batch_id, received_at, CAST(strptime(OrderDate, '%Y%m%d') AS DATE) AS OrderDate,
+             CAST(timezone('UTC', received_at) AS DATE) AS arrival FROM fp)
+SELECT batch_id, max(received_at) AS received_at,
+       CAST(sum(CASE WHEN datediff('day', OrderDate, arrival) > 30 THEN 1 ELSE 0 END) AS BIGINT)
+         AS LatePositions, count(*) AS Positions, min(OrderDate) AS OldestOrderDate
+FROM x GROUP BY batch_id
+HAVING sum(CASE WHEN datediff('day', OrderDate, arrival) > 30 THEN 1 ELSE 0 END) > 0
+ORDER BY batch_id"""
