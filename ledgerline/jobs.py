@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
-from ledgerline.plans import analytics, load, normalize, reports, store_jobs
+from ledgerline.plans import analytics, load, mining, normalize, reports, store_jobs
 from ledgerline.plans.common import default_customer_name
 from ledgerline.schema import CUSTOMERS, LIST_FIELDS, ORDER_DETAILS
 from ledgerline.sources import export as export_source
@@ -322,3 +322,33 @@ def pack_wide_export(spark: SparkSession, folder: str, output: str | None = None
     target = output or scratch_folder(spark, "pack-wide-export")
     load.write_export_text(packed, target)
     return packed
+
+
+# -- mining, estimates and sampling ------------------------------------------
+
+def bought_together_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.bought_together_pairs(_store(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.frequent_product_sets(_store(spark, folder))
+
+
+def approx_distinct_customers_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.approx_distinct_customers_per_region(_store(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.approx_amount_quantiles(_store(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.approx_top_products(_store(spark, folder))
+
+
+def sample_order_lines_by_region(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return mining.sample_order_lines_by_region(_store(spark, folder), seed=seed)
+
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.customer_identity_groups(_store(spark, folder))
