@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
-from ledgerline.plans import analytics, load, mining, normalize, reports, store_jobs
+from ledgerline.plans import analytics, load, merge, mining, normalize, reports, store_jobs
 from ledgerline.plans.common import default_customer_name
 from ledgerline.schema import CUSTOMERS, LIST_FIELDS, ORDER_DETAILS
 from ledgerline.sources import export as export_source
@@ -352,3 +352,21 @@ def sample_order_lines_by_region(spark: SparkSession, folder: str, seed: int = 4
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return mining.customer_identity_groups(_store(spark, folder))
+
+
+# -- merging the export into a store ------------------------------------------
+
+def upsert_export_into_store(spark: SparkSession, folder: str, output: str | None = None
+                             ) -> DataFrame:
+    """Copy the stored tables into a versioned store, then merge the export into it."""
+    out = _output_store(spark, "upsert-export", output)
+    merge.ensure_tables(out, seed=_store(spark, folder).tables())
+    return merge.merge_lines(_export(spark, folder), out).orderBy("batch_id", "line_no", "Position")
+
+
+def incremental_export_load(spark: SparkSession, folder: str, output: str | None = None,
+                            batches_per_commit: int = 64) -> DataFrame:
+    """Load the export into an empty store a group of batches per commit; restartable."""
+    out = _output_store(spark, "incremental-load", output)
+    merge.load_in_batches(_export(spark, folder), out, batches_per_commit)
+    return merge.loaded_order_lines(out).orderBy("batch_id", "line_no", "Position")
