@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
-from ledgerline.plans import analytics, load, merge, mining, normalize, reports, store_jobs
+from ledgerline.plans import (
+    analytics, load, merge, mining, models, normalize, reports, store_jobs,
+)
 from ledgerline.plans.common import default_customer_name
 from ledgerline.schema import CUSTOMERS, LIST_FIELDS, ORDER_DETAILS
 from ledgerline.sources import export as export_source
@@ -370,3 +372,17 @@ def incremental_export_load(spark: SparkSession, folder: str, output: str | None
     out = _output_store(spark, "incremental-load", output)
     merge.load_in_batches(_export(spark, folder), out, batches_per_commit)
     return merge.loaded_order_lines(out).orderBy("batch_id", "line_no", "Position")
+
+
+# -- learned views --------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments(_store(spark, folder))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_sales_forecast(_store(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations(_store(spark, folder))
