@@ -40,8 +40,10 @@ def read_export_text(spark: SparkSession, path: str, batch_id: int | None = None
     missing = [f for f in EXPORT_FIELDS if f not in raw.columns]
     if missing:
         raise ValueError(f"export header lacks fields: {missing}")
+    # Spark reads an empty unquoted field as null; short lines already fail
+    # the scan, so a null here is always an empty field and becomes ''.
     tagged = raw.select(
-        *[F.col(f"`{f}`").alias(f) for f in EXPORT_FIELDS],
+        *[F.coalesce(F.col(f"`{f}`"), F.lit("")).alias(f) for f in EXPORT_FIELDS],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),

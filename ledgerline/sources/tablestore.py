@@ -29,6 +29,24 @@ _MANIFEST = T.StructType([
 ])
 
 
+class SchemaMismatch(ValueError):
+    """A frame's columns do not match a table's fixed schema."""
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Match ``df`` to a fixed schema by column name, refusing missing or extra columns.
+
+    Columns are reordered by name and up-cast where that is safe; any other
+    difference raises before anything is written.
+    """
+    expected = [f.name for f in schema.fields]
+    missing = sorted(set(expected) - set(df.columns))
+    extra = sorted(set(df.columns) - set(expected))
+    if missing or extra:
+        raise SchemaMismatch(f"missing columns {missing}, unexpected columns {extra}")
+    return df.to(schema)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for a job's written tables, inside the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-{purpose}-{uuid.uuid4().hex}"
@@ -97,7 +115,7 @@ class TableStore:
         name); a frame that does not fit is refused before anything is written.
         """
         schemas = dict(schemas or {})
-        conformed = {name: (df.to(schemas[name]) if name in schemas else df)
+        conformed = {name: (conform(df, schemas[name]) if name in schemas else df)
                      for name, df in tables.items()}
         written: dict[str, str] = {}
         for name, df in conformed.items():
