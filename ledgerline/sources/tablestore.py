@@ -3,18 +3,22 @@
 Plain Parquet folders have no transactions: overwriting one in place exposes
 a half-written table and a failed job can leave a mix.  Here every write goes
 to a fresh, never-reused data folder, and a commit then publishes a small
-manifest (table -> data folders) as version N under ``_log/``.  Spark's file
-committer writes the manifest's ``_SUCCESS`` marker last, so a version is
-visible only once complete; readers take the newest complete version.
+JSON manifest (table -> data folders) as version N under ``_log/``.  The
+manifest is written under a temporary name and renamed into place, so a
+version is visible only once complete; readers take the newest version.
 Replacing a table points it at its new folder; appending adds a folder.
 Several tables committed together appear together.  Nothing is ever deleted
 here: earlier versions stay readable until an operator prunes them.
 
-One writer per store at a time is assumed (as with a nightly load).
+One writer per store at a time is assumed (as with a nightly load); a second
+writer racing for the same version fails on the rename instead of
+overwriting.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -23,10 +27,7 @@ from pyspark.sql import types as T
 
 from ledgerline.session import checkpoint_dir
 
-_MANIFEST = T.StructType([
-    T.StructField("table", T.StringType()), T.StructField("path", T.StringType()),
-    T.StructField("version", T.LongType()),
-])
+_VERSION_FILE = re.compile(r"^(\d{12})\.json$")
 
 
 class SchemaMismatch(ValueError):
@@ -58,6 +59,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cache: dict[int, dict[str, list[str]]] = {}
 
     # -- file system --------------------------------------------------------
     def _hadoop_path(self, path: str):
@@ -67,33 +69,52 @@ class TableStore:
     def _fs(self, hpath):
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _log_entries(self) -> list[tuple[int, bool]]:
+    def _versions(self) -> list[int]:
         log = self._hadoop_path(f"{self.root}/_log")
         fs = self._fs(log)
         if not fs.exists(log):
             return []
-        entries = []
+        found = []
         for status in fs.listStatus(log):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.isdigit():
-                done = fs.exists(self._hadoop_path(f"{self.root}/_log/{name}/_SUCCESS"))
-                entries.append((int(name), done))
-        return sorted(entries)
+            match = _VERSION_FILE.match(status.getPath().getName())
+            if match:
+                found.append(int(match.group(1)))
+        return sorted(found)
+
+    def _read_text(self, path: str) -> str:
+        hpath = self._hadoop_path(path)
+        stream = self._fs(hpath).open(hpath)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _publish_text(self, path: str, text: str) -> None:
+        final = self._hadoop_path(path)
+        fs = self._fs(final)
+        temp = self._hadoop_path(f"{self.root}/_log/.pending-{uuid.uuid4().hex}")
+        out = fs.create(temp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final) or not fs.rename(temp, final):
+            raise RuntimeError(f"version {path} was published by another writer")
 
     # -- reading ------------------------------------------------------------
     def latest_version(self) -> int | None:
-        committed = [v for v, done in self._log_entries() if done]
-        return committed[-1] if committed else None
+        versions = self._versions()
+        return versions[-1] if versions else None
 
     def manifest(self, version: int | None = None) -> dict[str, list[str]]:
         version = self.latest_version() if version is None else version
         if version is None:
             return {}
-        rows = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_log/{version:012d}").collect()
-        out: dict[str, list[str]] = {}
-        for row in sorted(rows, key=lambda r: (r["table"], r["path"])):
-            out.setdefault(row["table"], []).append(row["path"])
-        return out
+        if version not in self._cache:
+            text = self._read_text(f"{self.root}/_log/{version:012d}.json")
+            self._cache[version] = json.loads(text)["tables"]
+        return {name: list(paths) for name, paths in self._cache[version].items()}
 
     def tables(self) -> list[str]:
         return sorted(self.manifest())
@@ -132,16 +153,15 @@ class TableStore:
                 appended: Mapping[str, str] | None = None) -> int:
         """Publish staged folders as one new version: all of them become visible at once."""
         replaced, appended = dict(replaced or {}), dict(appended or {})
-        entries = self._log_entries()
-        version = (entries[-1][0] if entries else 0) + 1
-        current = self.manifest()
+        latest = self.latest_version()
+        version = (latest or 0) + 1
+        current = self.manifest(latest) if latest is not None else {}
         for name, path in replaced.items():
             current[name] = [path]
         for name, path in appended.items():
             current[name] = current.get(name, []) + [path]
-        rows = [(name, path, version) for name, paths in current.items() for path in paths]
-        (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.root}/_log/{version:012d}"))
+        self._publish_text(f"{self.root}/_log/{version:012d}.json",
+                           json.dumps({"version": version, "tables": current}, sort_keys=True))
         return version
 
     def commit(self, replace: Mapping[str, DataFrame] | None = None,
