@@ -66,14 +66,19 @@ def ensure_tables(out: TableStore, seed: dict[str, DataFrame] | None = None) ->
         out.commit(replace=missing, schemas={**SHOP_SCHEMAS, **BOOKKEEPING})
 
 
-def _max_id(df: DataFrame, column: str) -> int:
-    value = df.select(F.max(column)).first()[0]
-    return 0 if value is None else int(value)
+def _max_ids(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """The largest ID of several tables, fetched in one job (0 for an empty table)."""
+    parts = [df.select(F.lit(name).alias("t"), F.max(column).cast("bigint").alias("m"))
+             for name, (df, column) in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["t"]: (r["m"] or 0) for r in union.collect()}
 
 
-def _add_members(existing: DataFrame, new: DataFrame, order, id_column: str,
+def _add_members(new: DataFrame, order, id_column: str, start: int,
                  schema: T.StructType) -> DataFrame:
-    numbered = assign_ordered_ids(new, order, id_column, start=_max_id(existing, id_column) + 1)
+    numbered = assign_ordered_ids(new, order, id_column, start=start)
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -97,16 +102,20 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
 
     new_regions = (valid.select("Region").distinct()
                    .join(regions.select("Region"), "Region", "left_anti"))
-    new_regions = _add_members(regions, new_regions, ["Region"], "RegionID",
-                               SHOP_SCHEMAS["shop_regions"]).checkpoint(eager=True)
+    top = _max_ids({"regions": (regions, "RegionID"), "countries": (countries, "CountryID"),
+                    "customers": (customers, "CustomerID"),
+                    "categories": (categories, "ProductCategoryID"),
+                    "products": (products, "ProductID"), "orders": (orders, "OrderID")})
+    new_regions = _add_members(new_regions, ["Region"], "RegionID", top["regions"] + 1,
+                               SHOP_SCHEMAS["shop_regions"])
     region_lookup = build_lookup(regions.unionByName(new_regions), "Region", "Region", "RegionID")
 
     country_pairs = resolve_foreign_key(valid.select("Country", "Region").distinct(), region_lookup,
                                         "Region", "RegionID", "region")
     new_countries = (country_pairs.join(countries.select("Country"), "Country", "left_anti")
                      .groupBy("Country").agg(F.max("RegionID").alias("RegionID")))
-    new_countries = _add_members(countries, new_countries, ["Country"], "CountryID",
-                                 SHOP_SCHEMAS["shop_countries"]).checkpoint(eager=True)
+    new_countries = _add_members(new_countries, ["Country"], "CountryID", top["countries"] + 1,
+                                 SHOP_SCHEMAS["shop_countries"])
     country_lookup = build_lookup(countries.unionByName(new_countries), "Country", "Country",
                                   "CountryID")
 
@@ -115,10 +124,10 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
         category_positions.join(categories.select("ProductCategory"), "ProductCategory",
                                 "left_anti"),
         "ProductCategory", ["ProductCategoryDescription"])
-    new_categories = _add_members(categories, new_categories,
+    new_categories = _add_members(new_categories,
                                   ["ProductCategory", "ProductCategoryDescription"],
-                                  "ProductCategoryID", SHOP_SCHEMAS["shop_categories"]
-                                  ).checkpoint(eager=True)
+                                  "ProductCategoryID", top["categories"] + 1,
+                                  SHOP_SCHEMAS["shop_categories"])
     category_lookup = build_lookup(categories.unionByName(new_categories), "ProductCategory",
                                    "ProductCategory", "ProductCategoryID")
 
@@ -128,9 +137,9 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     kept = resolve_foreign_key(kept, category_lookup, "ProductCategory", "ProductCategoryID",
                                "product category")
     triples = kept.select("ProductName", "ProductUnitPrice", "ProductCategoryID").distinct()
-    new_products = _add_members(products, triples,
+    new_products = _add_members(triples,
                                 ["ProductName", "ProductUnitPrice", "ProductCategoryID"],
-                                "ProductID", SHOP_SCHEMAS["shop_products"]).checkpoint(eager=True)
+                                "ProductID", top["products"] + 1, SHOP_SCHEMAS["shop_products"])
     product_lookup = build_lookup(products.unionByName(new_products), "ProductName",
                                   "ProductName", "ProductID")
 
@@ -140,16 +149,16 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     member_key = ["FirstName", "LastName", "Address", "City", "CountryID"]
     new_customers = tuples.join(customers.select(*member_key), member_key, "left_anti")
     new_customers = _add_members(
-        customers, new_customers,
+        new_customers,
         [F.concat("FirstName", "LastName"), "FirstName", "Address", "City", "CountryID"],
-        "CustomerID", SHOP_SCHEMAS["shop_customers"]).checkpoint(eager=True)
+        "CustomerID", top["customers"] + 1, SHOP_SCHEMAS["shop_customers"])
     customer_lookup = build_lookup(customers.unionByName(new_customers), full_name(), "Name",
                                    "CustomerID")
 
     lines = valid.select(*LINE_KEY, "Name", *FACT_LISTS)
     counts = lines.select(*LINE_KEY, list_length(FACT_LISTS).alias("_n"))
     starts = ordered_offsets(counts, list(LINE_KEY), "_n", "_start").select(*LINE_KEY, "_start")
-    first_order_id = _max_id(orders, "OrderID") + 1
+    first_order_id = top["orders"] + 1
     lines = resolve_foreign_key(lines, customer_lookup, "Name", "CustomerID", "customer name")
     exploded = unnest_linked_lists(lines.join(starts, list(LINE_KEY)), FACT_LISTS,
                                    keep=(*LINE_KEY, "CustomerID", "_start"))
