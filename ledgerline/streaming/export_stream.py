@@ -7,10 +7,12 @@ folder read with ``readStream``, a message bus, ...).  Two patterns are used:
   key keeps seen keys in the state store, and running per-name aggregates
   live there too; progress and state are in the query's checkpoint folder;
 * ``foreachBatch`` where each micro-batch must change several tables at once
-  or needs a rule the built-in watermark cannot state.  Then every
-  micro-batch is one atomic commit of a versioned store that also records
-  the lines it consumed, so a micro-batch replayed after a failure finds its
-  lines already recorded and adds nothing.
+  or needs a rule the built-in watermark cannot state.  Copies of a line are
+  still dropped upstream by ``dropDuplicates`` (state store), so a
+  micro-batch only carries new lines; each micro-batch is then one atomic
+  commit of a versioned store that also records its epoch number, and a
+  micro-batch replayed after a failure finds its epoch recorded and adds
+  nothing.
 
 Jobs run with the ``availableNow`` trigger: they consume what has landed,
 then stop; the next run resumes from the checkpoint.
@@ -32,10 +34,9 @@ from ledgerline.schema import EXPORT_LINES
 from ledgerline.sources.export import EXPORT_COLUMNS, LINE_KEY
 from ledgerline.sources.tablestore import TableStore
 
-SEEN_LINES = "stream_seen_lines"
+EPOCHS = "stream_epochs"
 SEEN_BATCHES = "stream_seen_batches"
-_SEEN_LINES_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.LongType())])
+_EPOCHS_SCHEMA = T.StructType([T.StructField("epoch", T.LongType())])
 _SEEN_BATCHES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("received_at", T.TimestampType())])
 
@@ -136,9 +137,13 @@ def stream_first_seen_customers(stream: DataFrame, output: str, checkpoint: str)
 
 # -- micro-batches committed to a versioned store --------------------------------
 
-def _fresh_lines(batch: DataFrame, store: TableStore) -> DataFrame:
-    seen = store.read(SEEN_LINES, _SEEN_LINES_SCHEMA)
-    return batch.dropDuplicates(list(LINE_KEY)).join(seen, list(LINE_KEY), "left_anti")
+def _committed(store: TableStore, epoch: int) -> bool:
+    epochs = store.read(EPOCHS, _EPOCHS_SCHEMA)
+    return epochs.where(F.col("epoch") == epoch).limit(1).count() > 0
+
+
+def _epoch_row(store: TableStore, epoch: int) -> DataFrame:
+    return store.spark.createDataFrame([(epoch,)], _EPOCHS_SCHEMA)
 
 
 def _ensure(store: TableStore, tables: dict[str, T.StructType]) -> None:
@@ -162,11 +167,13 @@ def stream_hourly_arrivals(stream: DataFrame, store: TableStore, checkpoint: str
     per-hour sums of the partials are exact however batches are split or
     repeated.
     """
-    _ensure(store, {SEEN_LINES: _SEEN_LINES_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
+    _ensure(store, {EPOCHS: _EPOCHS_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
                     "hourly_partials": HOURLY_SCHEMA})
 
     def process(batch: DataFrame, epoch: int) -> None:
-        fresh = _fresh_lines(batch, store).checkpoint(eager=True)
+        if _committed(store, epoch):
+            return
+        fresh = batch.checkpoint(eager=True)
         hour = F.window("received_at", "1 hour").start.alias("WindowStart")
         tagged = fresh.select(
             "batch_id", "line_no", "received_at", hour,
@@ -186,12 +193,13 @@ def stream_hourly_arrivals(stream: DataFrame, store: TableStore, checkpoint: str
         partial = line_counts.join(batch_counts, "WindowStart", "left").select(
             "WindowStart", F.coalesce("Batches", F.lit(0)).alias("Batches"), "Lines",
             "RejectedLines", "Positions")
-        store.commit(append={SEEN_LINES: fresh.select(*LINE_KEY), SEEN_BATCHES: new_batches,
+        store.commit(append={EPOCHS: _epoch_row(store, epoch), SEEN_BATCHES: new_batches,
                              "hourly_partials": partial},
-                     schemas={SEEN_LINES: _SEEN_LINES_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
+                     schemas={EPOCHS: _EPOCHS_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
                               "hourly_partials": HOURLY_SCHEMA})
 
-    _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    distinct = stream.dropDuplicates(list(LINE_KEY))
+    _run(distinct.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
     partials = store.read("hourly_partials", HOURLY_SCHEMA)
     return partials.groupBy("WindowStart").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("Batches", "Lines", "RejectedLines",
@@ -218,11 +226,13 @@ def stream_daily_region_sales(stream: DataFrame, store: TableStore, checkpoint:
     own maximum, while this rule compares order dates with arrival times, so
     the latest arrival is carried between micro-batches in the store.
     """
-    _ensure(store, {SEEN_LINES: _SEEN_LINES_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
+    _ensure(store, {EPOCHS: _EPOCHS_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
                     "daily_partials": DAILY_SCHEMA, "late_positions": LATE_SCHEMA})
 
     def process(batch: DataFrame, epoch: int) -> None:
-        consumed = _fresh_lines(batch, store).checkpoint(eager=True)
+        if _committed(store, epoch):
+            return
+        consumed = batch.checkpoint(eager=True)
         fresh = consumed.where(rejection_reason().isNull())
         before = store.read(SEEN_BATCHES, _SEEN_BATCHES_SCHEMA).select(
             F.max("received_at")).first()[0]
@@ -248,13 +258,14 @@ def stream_daily_region_sales(stream: DataFrame, store: TableStore, checkpoint:
             F.count(F.lit(1)).alias("Lines"), F.sum("Amount").alias("Exact"))
         late = positions.where("late").groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("DroppedPositions"))
-        store.commit(append={SEEN_LINES: consumed.select(*LINE_KEY),
+        store.commit(append={EPOCHS: _epoch_row(store, epoch),
                              SEEN_BATCHES: arrivals, "daily_partials": kept,
                              "late_positions": late},
-                     schemas={SEEN_LINES: _SEEN_LINES_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
+                     schemas={EPOCHS: _EPOCHS_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
                               "daily_partials": DAILY_SCHEMA, "late_positions": LATE_SCHEMA})
 
-    _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    distinct = stream.dropDuplicates(list(LINE_KEY))
+    _run(distinct.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
     partials = store.read("daily_partials", DAILY_SCHEMA)
     return partials.groupBy("Region", "OrderDate").agg(
         F.sum("Lines").cast("bigint").alias("Lines"),
@@ -266,9 +277,11 @@ def stream_merge(stream: DataFrame, store: TableStore, checkpoint: str) -> None:
     merge.ensure_tables(store)
 
     def process(batch: DataFrame, epoch: int) -> None:
+        # The merge skips lines it has already recorded, so a replay adds nothing.
         merge.merge_lines(batch, store)
 
-    _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    distinct = stream.dropDuplicates(list(LINE_KEY))
+    _run(distinct.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 
 
 def merged_order_lines(store: TableStore) -> DataFrame:
