@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
 from ledgerline.plans import (
-    analytics, load, merge, mining, models, normalize, reports, store_jobs,
+    analytics, export_audit, load, merge, mining, models, normalize, reports, store_jobs,
 )
 from ledgerline.plans.common import default_customer_name
 from ledgerline.schema import CUSTOMERS, LIST_FIELDS, ORDER_DETAILS
@@ -386,3 +386,13 @@ def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return models.product_recommendations(_store(spark, folder))
+
+
+# -- audits of the export -----------------------------------------------------
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return export_audit.product_price_history(_valid(spark, folder))
+
+
+def customer_address_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return export_audit.customer_address_changes(_valid(spark, folder))
