@@ -17,11 +17,20 @@ from ledgerline.functions.text import full_name
 from ledgerline.sources.store import ShopStore
 
 
-def priced_lines(store: ShopStore, extra_product_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Order lines joined to their product, with the exact line ``Amount``."""
+def priced_lines(store: ShopStore, extra_product_cols: tuple[str, ...] = (),
+                 customers: DataFrame | None = None) -> DataFrame:
+    """Order lines joined to their product, with the exact line ``Amount``.
+
+    ``customers`` (a frame with CustomerID) keeps only their lines, applied
+    before the de-duplication: copies are exact, so filtering first gives the
+    same lines and shuffles only the selected customers' rows.
+    """
     products = store.products.select("ProductID", "ProductUnitPrice", *extra_product_cols)
+    lines = store.order_details
+    if customers is not None:
+        lines = lines.join(customers.select("CustomerID"), "CustomerID", "left_semi")
     return (
-        store.order_lines().join(products, "ProductID")
+        lines.dropDuplicates(["OrderID"]).join(products, "ProductID")
         .withColumn("Amount", line_amount("ProductUnitPrice", "QuantityOrdered"))
     )
 

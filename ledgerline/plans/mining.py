@@ -15,6 +15,10 @@ from ledgerline.operators.components import connected_components
 from ledgerline.plans.common import customer_places, priced_lines
 from ledgerline.sources.store import ShopStore
 
+# With at most this many distinct products, all of them are paired directly;
+# the pruning pass pays off only for larger catalogs.
+_SMALL_CATALOG = 2048
+
 # Candidate triples are shipped to tasks; above this many the job stops
 # rather than silently truncating them.
 MAX_TRIPLE_CANDIDATES = 2_000_000
@@ -32,22 +36,26 @@ def _rank_by_histogram(df: DataFrame, value: str, out: str) -> DataFrame:
     return df.join(ranks, value)
 
 
-def bought_together_pairs(store: ShopStore, top: int = 1000) -> DataFrame:
+def bought_together_pairs(store: ShopStore, top: int = 1000,
+                          small_catalog: int = _SMALL_CATALOG) -> DataFrame:
     """Product pairs by the number of baskets holding both; ranks 1..``top`` with ties.
 
-    A pair can sit in at most as many baskets as its rarer product.  Pairs
-    among the most-bought products give a lower bound ``floor`` on the count
-    at rank ``top``; only products in at least ``floor`` baskets can reach the
-    answer, so only they are paired over all baskets.
+    A pair can sit in at most as many baskets as its rarer product.  For a
+    large catalog, pairs among the most-bought products give a lower bound
+    ``floor`` on the count at rank ``top``; only products in at least
+    ``floor`` baskets can reach the answer, so only they are paired over all
+    baskets.
     """
     lines = store.order_lines()
     items = lines.select("CustomerID", "OrderDate", "ProductID").distinct()
-    item_counts = items.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n"))
-    head = item_counts.orderBy(F.col("n").desc(), "ProductID").limit(512)
-    head_pairs = count_pairs(basket_items(lines, head))
-    floor_row = (head_pairs.orderBy(F.col("Baskets").desc()).limit(top)
-                 .agg(F.min("Baskets").alias("m"), F.count(F.lit(1)).alias("k")).first())
-    floor = floor_row["m"] if floor_row["k"] >= top else 1
+    item_counts = items.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    floor = 1
+    if item_counts.limit(small_catalog + 1).count() > small_catalog:
+        head = item_counts.orderBy(F.col("n").desc(), "ProductID").limit(512)
+        head_pairs = count_pairs(basket_items(lines, head))
+        floor_row = (head_pairs.orderBy(F.col("Baskets").desc()).limit(top)
+                     .agg(F.min("Baskets").alias("m"), F.count(F.lit(1)).alias("k")).first())
+        floor = floor_row["m"] if floor_row["k"] >= top else 1
     allowed = item_counts.where(F.col("n") >= floor)
     pairs = count_pairs(basket_items(lines, allowed))
     cutoff_row = (pairs.orderBy(F.col("Baskets").desc()).limit(top)

@@ -22,7 +22,7 @@ def customer_order_lines(store: ShopStore, name: str | None) -> DataFrame:
     """Every order line of customers whose full name equals ``name`` exactly."""
     customers = (store.customers.select("CustomerID", full_name().alias("Name"))
                  .where(F.col("Name") == F.lit(name)))
-    lines = priced_lines(store, ("ProductName",)).join(customers, "CustomerID")
+    lines = priced_lines(store, ("ProductName",), customers).join(customers, "CustomerID")
     return lines.orderBy("OrderID").select(
         "Name", "ProductName", "OrderDate",
         F.col("ProductUnitPrice").cast("double").alias("ProductUnitPrice"),
@@ -34,7 +34,7 @@ def customer_total(store: ShopStore, name: str | None) -> DataFrame:
     """Exactly one row: the name and its rounded total (both null when nothing matches)."""
     customers = (store.customers.select("CustomerID", full_name().alias("Name"))
                  .where(F.col("Name") == F.lit(name)))
-    lines = priced_lines(store).join(customers, "CustomerID")
+    lines = priced_lines(store, customers=customers).join(customers, "CustomerID")
     return lines.agg(F.max("Name").alias("Name"), round_money(F.sum("Amount"), 2).alias("Total"))
 
 

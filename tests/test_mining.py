@@ -48,13 +48,14 @@ def baskets_of(details):
     return baskets
 
 
-def test_pairs_match_brute_force(shop):
+@pytest.mark.parametrize("small_catalog", [2048, 0])
+def test_pairs_match_brute_force(shop, small_catalog):
     store, details = shop
     counts = Counter()
     for items in baskets_of(details).values():
         counts.update(itertools.combinations(sorted(items), 2))
     top = 50
-    got = mining.bought_together_pairs(store, top=top).collect()
+    got = mining.bought_together_pairs(store, top=top, small_catalog=small_catalog).collect()
     ordered = sorted(counts.values(), reverse=True)
     cutoff = ordered[top - 1]
     expected = {pair: n for pair, n in counts.items() if n >= cutoff}
