@@ -19,9 +19,9 @@ from ledgerline.sources.store import ShopStore
 # the pruning pass pays off only for larger catalogs.
 _SMALL_CATALOG = 2048
 
-# Candidate triples are shipped to tasks; above this many the job stops
-# rather than silently truncating them.
-MAX_TRIPLE_CANDIDATES = 2_000_000
+# Candidate triples are shipped with the tasks (like a broadcast) up to this
+# many; beyond it they are counted with distributed joins instead.
+MAX_SHIPPED_CANDIDATES = 200_000
 
 
 def _rank_by_histogram(df: DataFrame, value: str, out: str) -> DataFrame:
@@ -66,7 +66,8 @@ def bought_together_pairs(store: ShopStore, top: int = 1000,
         "ProductA", "ProductB", "Baskets", "PairRank").orderBy("PairRank", "ProductA", "ProductB")
 
 
-def frequent_product_sets(store: ShopStore, min_support: float = 0.005) -> DataFrame:
+def frequent_product_sets(store: ShopStore, min_support: float = 0.005,
+                          max_shipped_candidates: int | None = None) -> DataFrame:
     """Sets of 1 to 3 products in at least ``min_support`` of all baskets (Apriori).
 
     Items below support are dropped before pairing; triples are counted only
@@ -87,14 +88,18 @@ def frequent_product_sets(store: ShopStore, min_support: float = 0.005) -> DataF
     closing = pairs.select(F.col("ProductA").alias("b"), F.col("ProductB").alias("c"))
     candidates_df = (left.join(right, "a").where(F.col("b") < F.col("c"))
                      .join(closing, ["b", "c"], "left_semi"))
-    n_candidates = candidates_df.count()
-    if n_candidates > MAX_TRIPLE_CANDIDATES:
-        raise RuntimeError(f"{n_candidates} candidate triples exceed {MAX_TRIPLE_CANDIDATES}")
-    rows = candidates_df.select("a", "b", "c").collect()
-    candidates = np.array([[r["a"], r["b"], r["c"]] for r in rows], dtype=np.int64).reshape(-1, 3)
+    candidates_df = candidates_df.checkpoint(eager=True)
     triple_items = pairs.select(F.col("ProductA").alias("ProductID")).unionByName(
         pairs.select(F.col("ProductB").alias("ProductID"))).distinct()
-    triples = count_candidate_triples(basket_items(lines, triple_items), candidates).where(frequent)
+    limit = MAX_SHIPPED_CANDIDATES if max_shipped_candidates is None else max_shipped_candidates
+    if candidates_df.limit(limit + 1).count() <= limit:
+        rows = candidates_df.select("a", "b", "c").collect()
+        candidates = np.array([[r["a"], r["b"], r["c"]] for r in rows],
+                              dtype=np.int64).reshape(-1, 3)
+        triples = count_candidate_triples(basket_items(lines, triple_items), candidates)
+    else:
+        triples = _count_triples_by_join(items, triple_items, candidates_df)
+    triples = triples.where(frequent)
     out = (
         singles.select(F.array("ProductID").alias("Items"), "Baskets")
         .unionByName(pairs.select(F.array("ProductA", "ProductB").alias("Items"), "Baskets"))
@@ -107,6 +112,20 @@ def frequent_product_sets(store: ShopStore, min_support: float = 0.005) -> DataF
     ).orderBy("Size", "Items")
 
 
+def _count_triples_by_join(items: DataFrame, allowed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Baskets holding each candidate (a, b, c), by joins: no candidate list on the driver."""
+    members = items.join(allowed, "ProductID", "left_semi")
+    first = members.select("CustomerID", "OrderDate", F.col("ProductID").alias("a"))
+    second = members.select("CustomerID", "OrderDate", F.col("ProductID").alias("b"))
+    third = members.select("CustomerID", "OrderDate", F.col("ProductID").alias("c"))
+    hits = (first.join(candidates, "a")
+            .join(second, ["CustomerID", "OrderDate", "b"], "left_semi")
+            .join(third, ["CustomerID", "OrderDate", "c"], "left_semi"))
+    return hits.groupBy(F.col("a").alias("ProductA"), F.col("b").alias("ProductB"),
+                        F.col("c").alias("ProductC")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("Baskets"))
+
+
 def approx_distinct_customers_per_region(store: ShopStore, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per region (relative std. error ``rsd``)."""
     customers = priced_lines(store).select("CustomerID").distinct()

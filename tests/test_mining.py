@@ -64,7 +64,8 @@ def test_pairs_match_brute_force(shop, small_catalog):
         assert r["PairRank"] == 1 + sum(1 for n in counts.values() if n > r["Baskets"])
 
 
-def test_frequent_sets_match_brute_force(shop):
+@pytest.mark.parametrize("shipped", [None, 0])
+def test_frequent_sets_match_brute_force(shop, shipped):
     store, details = shop
     baskets = list(baskets_of(details).values())
     need = 0.05 * len(baskets)
@@ -74,7 +75,8 @@ def test_frequent_sets_match_brute_force(shop):
         for items in baskets:
             c.update(itertools.combinations(sorted(items), size))
         expected.update({k: v for k, v in c.items() if v >= need})
-    got = mining.frequent_product_sets(store, min_support=0.05).collect()
+    got = mining.frequent_product_sets(store, min_support=0.05,
+                                       max_shipped_candidates=shipped).collect()
     assert {tuple(r["Items"]): r["Baskets"] for r in got} == expected
 
 
