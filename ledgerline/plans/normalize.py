@@ -170,14 +170,18 @@ def fact_order_detail(valid: DataFrame, customer_lookup: DataFrame,
 
     Each line's first OrderID comes from a running count of positions over
     the narrow (batch_id, line_no, count) table, so the exploded positions
-    are never range-sorted; the customer is resolved once per line, before
-    exploding.
+    are never range-sorted; the customer is resolved once per line on narrow
+    rows, before exploding.
     """
-    lines = valid.select(*LINE_KEY, "Name", *FACT_LISTS)
-    counts = lines.select(*LINE_KEY, list_length(FACT_LISTS).alias("_n"))
-    starts = ordered_offsets(counts, list(LINE_KEY), "_n", "_start").select(*LINE_KEY, "_start")
-    lines = resolve_foreign_key(lines, customer_lookup, "Name", "CustomerID", "customer name")
-    lines = lines.join(starts, list(LINE_KEY))
+    keys = valid.select(*LINE_KEY, "Name", list_length(FACT_LISTS).alias("_n"))
+    starts = ordered_offsets(keys.select(*LINE_KEY, "_n"), list(LINE_KEY), "_n", "_start")
+    owners = resolve_foreign_key(keys.select(*LINE_KEY, "Name"), customer_lookup, "Name",
+                                 "CustomerID", "customer name")
+    line_ids = owners.join(starts.select(*LINE_KEY, "_start"), list(LINE_KEY)).select(
+        *LINE_KEY, "CustomerID", "_start")
+    # Only narrow (key, Name) rows meet the customer lookup; the wide lines
+    # join their IDs once, on the line key.
+    lines = valid.select(*LINE_KEY, *FACT_LISTS).join(line_ids, list(LINE_KEY))
     exploded = unnest_linked_lists(lines, FACT_LISTS, keep=(*LINE_KEY, "CustomerID", "_start"))
     resolved = resolve_foreign_key(exploded, product_lookup, "ProductName", "ProductID", "product")
     return resolved.select(
