@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir, shuffle_partitions
+from ledgerline.session import checkpoint_dir
 
 _TAG = "_range_tag"
 _PID = "_range_id"
@@ -32,11 +32,11 @@ def _as_col(c: Column | str) -> Column:
 
 
 def _ranged(df: DataFrame, sort_keys: Sequence[Column]) -> DataFrame:
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = shuffle_partitions(spark)
+    checkpoint_dir(df.sparkSession)
+    # No explicit partition count: AQE may merge adjacent ranges to its
+    # target size, which keeps both the order and the per-range offsets valid.
     tagged = (
-        df.repartitionByRange(n, *sort_keys)
+        df.repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(_TAG, F.monotonically_increasing_id())
     )

@@ -11,8 +11,18 @@ from pyspark.sql import functions as F
 from ledgerline.operators.ordering import assign_ordered_ids, ordered_offsets, rank_within
 
 
-@pytest.fixture(scope="module")
-def values(spark):
+@pytest.fixture(scope="module", params=["coalesced", "many ranges"])
+def values(spark, request):
+    # Without coalescing every shuffle partition is its own range, so the
+    # offsets between ranges are exercised even on small inputs.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true" if request.param == "coalesced" else "false")
+    yield _values(spark)
+    spark.conf.set(key, before)
+
+
+def _values(spark):
     rng = random.Random(5)
     # Made-up rows: few groups, many ties, one group holding most rows.
     rows = [(i, rng.choice(["a", "a", "a", "b", "c"]), rng.randint(0, 30), rng.randint(1, 4))
@@ -20,6 +30,13 @@ def values(spark):
     return spark.createDataFrame(rows, "id long, grp string, v long, w long")
 
 
+def test_many_ranges_are_used(spark, values):
+    from pyspark.sql.functions import spark_partition_id
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false":
+        used = values.repartitionByRange("v", "id").select(spark_partition_id()).distinct().count()
+        assert used > 1
+
+
 @pytest.mark.parametrize("parts", [1, 3, 7])
 def test_ids_are_gap_free_and_partition_independent(spark, values, parts):
     got = assign_ordered_ids(values.repartition(parts), ["v", "id"], "n").select("id", "n")
