@@ -20,15 +20,20 @@ from ledgerline.plans.common import customer_countries, customer_places, priced_
 from ledgerline.sources.store import ShopStore
 
 
-def _known_customer_lines(store: ShopStore, extra_product_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Priced lines whose customer row exists (semi join: no customer columns carried)."""
-    return priced_lines(store, extra_product_cols).join(
-        store.customers.select("CustomerID"), "CustomerID", "left_semi")
+def _known_customers(df: DataFrame, store: ShopStore) -> DataFrame:
+    """Keep rows whose customer row exists.
+
+    Applied to per-customer (or per-customer-day) aggregates rather than to
+    the order lines: each customer's result depends only on its own lines,
+    so filtering afterwards is equivalent and joins far fewer rows.
+    """
+    return df.join(store.customers.select("CustomerID"), "CustomerID", "left_semi")
 
 
 def customer_sales_profile(store: ShopStore) -> DataFrame:
     """One row per customer: lines, units, revenue, first/last order and longest gap."""
-    days = _known_customer_lines(store).groupBy("CustomerID", "OrderDate").agg(
+    # The final inner join with customers drops customers without a row.
+    days = priced_lines(store).groupBy("CustomerID", "OrderDate").agg(
         F.count(F.lit(1)).alias("n"), F.sum("QuantityOrdered").alias("units"),
         F.sum("Amount").alias("amount"))
     previous = F.lag("OrderDate").over(Window.partitionBy("CustomerID").orderBy("OrderDate"))
@@ -81,7 +86,7 @@ def category_product_rank(store: ShopStore, top: int = 10) -> DataFrame:
 def customer_rank_in_country(store: ShopStore) -> DataFrame:
     """Every customer ranked inside its country by revenue (rounded to cents)."""
     per_customer = (
-        _known_customer_lines(store).groupBy("CustomerID").agg(F.sum("Amount").alias("amount"))
+        priced_lines(store).groupBy("CustomerID").agg(F.sum("Amount").alias("amount"))
         .join(customer_countries(store), "CustomerID")
         .select("Country", "CustomerID", round_money("amount", 2).alias("Total"))
     )
@@ -114,8 +119,9 @@ def region_year_growth(store: ShopStore) -> DataFrame:
 
 def customer_running_total(store: ShopStore) -> DataFrame:
     """Each customer's revenue per order day and cumulative revenue up to that day."""
-    days = _known_customer_lines(store).groupBy("CustomerID", "OrderDate").agg(
-        F.sum("Amount").alias("day"))
+    days = _known_customers(
+        priced_lines(store).groupBy("CustomerID", "OrderDate").agg(F.sum("Amount").alias("day")),
+        store)
     upto = (Window.partitionBy("CustomerID").orderBy("OrderDate")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return days.select(
@@ -154,9 +160,9 @@ def rfm_scores(store: ShopStore) -> DataFrame:
     (days), so S comes from a small histogram; monetary values are nearly
     all distinct, so S comes from a distributed ascending rank.
     """
-    per_customer = _known_customer_lines(store).groupBy("CustomerID").agg(
+    per_customer = _known_customers(priced_lines(store).groupBy("CustomerID").agg(
         F.max("OrderDate").alias("Last"), F.countDistinct("OrderDate").alias("Frequency"),
-        F.coalesce(F.sum("Amount"), F.lit(0).cast("decimal(38,2)")).alias("Exact"))
+        F.coalesce(F.sum("Amount"), F.lit(0).cast("decimal(38,2)")).alias("Exact")), store)
     latest = per_customer.select(F.max("Last")).scalar()
     per_customer = per_customer.withColumn(
         "RecencyDays", F.datediff(latest, F.col("Last")).cast("bigint"))
@@ -200,10 +206,9 @@ def category_sales_by_region(store: ShopStore) -> DataFrame:
 
 def customer_cohort_retention(store: ShopStore) -> DataFrame:
     """Customers by the year of their first order, and how many still order each later year."""
-    active = (
-        store.order_lines().join(store.customers.select("CustomerID"), "CustomerID", "left_semi")
-        .select("CustomerID", year_of("OrderDate").alias("Year")).distinct()
-    )
+    active = _known_customers(
+        store.order_lines().select("CustomerID", year_of("OrderDate").alias("Year")).distinct(),
+        store)
     # One row per customer and active year: bounded by the years in the data.
     cohort = F.min("Year").over(Window.partitionBy("CustomerID"))
     active = active.withColumn("CohortYear", cohort)

@@ -182,9 +182,10 @@ def longest_order_gap(store: ShopStore) -> DataFrame:
         store.customers.select("CustomerID", "FirstName", "LastName", "CountryID")
         .join(store.countries.select("CountryID", "Country"), "CountryID")
     )
-    lines = store.order_lines().select("CustomerID", "OrderDate").join(
-        customers.select("CustomerID"), "CustomerID", "left_semi")
-    gaps = longest_gaps(lines).join(customers, "CustomerID")
+    # Gaps are per customer, so the inner join afterwards drops customers
+    # without a row (or country) exactly as filtering the lines would.
+    gaps = longest_gaps(store.order_lines().select("CustomerID", "OrderDate")).join(
+        customers, "CustomerID")
     return gaps.orderBy(
         F.col("MaxDaysWithoutOrder").desc_nulls_last(), F.col("FirstName").desc(), "CustomerID"
     ).select("CustomerID", "FirstName", "LastName", "Country", "OrderDate",
