@@ -396,3 +396,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_address_changes(spark: SparkSession, folder: str) -> DataFrame:
     return export_audit.customer_address_changes(_valid(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return mining.basket_size_distribution(_store(spark, folder))

@@ -280,3 +280,33 @@ SELECT ProductID, CAST(Units AS BIGINT) AS EstimatedUnits,
        CAST(Units AS DOUBLE) / (SELECT U FROM t) AS Share
 FROM p WHERE Units >= 0.01 * (SELECT U FROM t) ORDER BY EstimatedUnits DESC, ProductID
 """
+
+
+def basket_size_distribution(store: ShopStore) -> DataFrame:
+    """How many baskets hold 1, 2, 3, ... distinct products, per region and year.
+
+    A basket is one (CustomerID, OrderDate) of lines whose product and
+    customer place exist.  Sizes come from one count per basket (map-side
+    partial aggregation, so a customer's large daily basket is one row), and
+    the distribution is then a small aggregation over baskets.
+    """
+    lines = store.order_lines().join(store.products.select("ProductID"), "ProductID", "left_semi")
+    baskets = lines.groupBy("CustomerID", "OrderDate").agg(
+        F.countDistinct("ProductID").alias("Size"))
+    placed = baskets.join(customer_places(store).select("CustomerID", "Region"), "CustomerID")
+    return placed.groupBy("Region", F.year("OrderDate").cast("bigint").alias("Year"),
+                          F.col("Size").cast("bigint").alias("Size")).agg(
+        F.count(F.lit(1)).alias("Baskets")).orderBy("Region", "Year", "Size")
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM shop_order_details
+           WHERE ProductID IN (SELECT ProductID FROM shop_products)),
+b AS (SELECT CustomerID, OrderDate, count(DISTINCT ProductID) AS Size FROM l GROUP BY 1, 2)
+SELECT r.Region, CAST(year(b.OrderDate) AS BIGINT) AS Year, CAST(b.Size AS BIGINT) AS Size,
+       count(*) AS Baskets
+FROM b JOIN shop_customers c ON b.CustomerID = c.CustomerID
+JOIN shop_countries n ON c.CountryID = n.CountryID
+JOIN shop_regions r ON n.RegionID = r.RegionID
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
