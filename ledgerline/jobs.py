@@ -173,7 +173,8 @@ def append_rows(spark: SparkSession, folder: str, output: str | None = None) ->
     out = _output_store(spark, "append-rows", output)
     details = read_shop_table(spark, folder, "shop_order_details")
     tablestore.replace_table(out, "shop_order_details", details, ORDER_DETAILS)
-    return tablestore.append_rows(out, "shop_order_details", details, ORDER_DETAILS)
+    appended = tablestore.append_rows(out, "shop_order_details", details, ORDER_DETAILS)
+    return appended.orderBy(*[f.name for f in ORDER_DETAILS.fields])
 
 
 def sql_over_tables(spark: SparkSession, folder: str, statement: str | None = None,

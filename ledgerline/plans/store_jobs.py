@@ -186,3 +186,12 @@ UNION ALL SELECT 'shop_order_details',
        count(*) FILTER (WHERE CustomerID IN (SELECT CustomerID FROM cu)) FROM shop_order_details
 ORDER BY 1
 """
+
+REPLACE_TABLE_SQL = "SELECT * FROM shop_customers ORDER BY CustomerID"
+
+APPEND_ROWS_SQL = """
+SELECT * FROM (SELECT * FROM shop_order_details UNION ALL SELECT * FROM shop_order_details)
+ORDER BY OrderID, CustomerID, ProductID, OrderDate, QuantityOrdered
+"""
+
+SQL_OVER_TABLES_SQL = DEFAULT_STORE_SQL
