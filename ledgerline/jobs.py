@@ -321,7 +321,8 @@ def late_export_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_wide_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The store as wide export lines; the text file goes to ``output`` (or a scratch folder)."""
-    packed = load.pack_wide_export(_store(spark, folder))
+    # Packed once: the same rows feed the text file and the returned frame.
+    packed = load.pack_wide_export(_store(spark, folder)).checkpoint(eager=True)
     target = output or scratch_folder(spark, "pack-wide-export")
     load.write_export_text(packed, target)
     return packed

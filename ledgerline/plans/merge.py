@@ -78,6 +78,9 @@ def _max_ids(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
 
 def _add_members(new: DataFrame, order, id_column: str, start: int,
                  schema: T.StructType) -> DataFrame:
+    # Most merges add no regions, countries or categories: skip numbering then.
+    if new.isEmpty():
+        return _empty(new.sparkSession, schema)
     numbered = assign_ordered_ids(new, order, id_column, start=start)
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
