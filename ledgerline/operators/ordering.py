@@ -97,26 +97,33 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[s
                 out_column: str, descending: bool = True) -> DataFrame:
     """Competition rank (ties share, next rank skips) of rows inside each group.
 
-    Equivalent to ``rank() OVER (PARTITION BY group ORDER BY value DESC)`` but
-    a group larger than one task, such as all customers of a big country, is
-    spread over several ranges; nulls sort last.
+    Equivalent to ``rank() OVER (PARTITION BY group ORDER BY value DESC)``,
+    nulls last, but nothing forces a large group or a long run of equal
+    values into one task: a hash of the row breaks ties in the range key, so
+    equal values spread over several ranges.  Each row gets its 1-based
+    position in its group from per-range counts; a tie then takes the
+    smallest position of its run, found with a combinable ``min`` per
+    (group, value) and joined back null-safely.
     """
     if descending:
         sort_vals = [F.col(c).desc_nulls_last() for c in value_cols]
     else:
         sort_vals = [F.col(c).asc_nulls_last() for c in value_cols]
-    keys = [F.col(c).asc() for c in group_cols] + sort_vals
-    ranged = _ranged(df, keys)
-    counts = ranged.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1) if group_cols else Window.orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1)
-    prior = counts.select(_PID, *group_cols,
+    tagged = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
+    keys = [F.col(c).asc() for c in group_cols] + sort_vals + [F.col("_tie").asc()]
+    ranged = _ranged(tagged, keys)
+    counts = ranged.groupBy(_PID, *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_LOCAL).alias("_first"))
+    earlier = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy(
+        _PID).rowsBetween(Window.unboundedPreceding, -1)
+    prior = counts.select(_PID, *group_cols, "_first",
                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prior"))
-    local = F.rank().over(Window.partitionBy(_PID, *group_cols).orderBy(*sort_vals))
-    ranked = ranged.withColumn("_local_rank", local)
-    return (
-        ranked.join(prior, [_PID, *group_cols])
-        .withColumn(out_column, (F.col("_prior") + F.col("_local_rank")).cast("bigint"))
-        .drop(_PID, _LOCAL, "_prior", "_local_rank")
-    )
+    positioned = ranged.join(prior, [_PID, *group_cols]).withColumn(
+        "_pos", F.col("_prior") + F.col(_LOCAL) - F.col("_first") + 1)
+    tie_keys = [*group_cols, *value_cols]
+    firsts = positioned.groupBy(*tie_keys).agg(F.min("_pos").alias(out_column))
+    left, right = positioned.alias("_l"), firsts.alias("_r")
+    condition = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in tie_keys]
+    joined = left.join(right, condition)
+    return joined.select(*[F.col(f"_l.{c}") for c in df.columns],
+                         F.col(f"_r.{out_column}").cast("bigint").alias(out_column))

@@ -63,3 +63,19 @@ def test_global_rank_without_groups(spark, values):
     got = rank_within(values, [], ["v"], "r").select("id", "r")
     expected = values.select("id", F.rank().over(Window.orderBy(F.col("v").desc())).alias("r"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_rank_with_nulls_and_a_long_tie_run(spark):
+    # Made-up values: most rows share one value, some are null (ranked last).
+    rows = [(i, "g", 7 if i % 10 else (None if i % 20 == 0 else i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, grp string, v long").repartition(6)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = sorted(rank_within(df, ["grp"], ["v"], "r").select("id", "r").collect())
+    finally:
+        spark.conf.set(key, before)
+    expected = sorted(df.select("id", F.rank().over(
+        Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_last())).alias("r")).collect())
+    assert got == expected
