@@ -77,9 +77,12 @@ def _max_ids(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
 
 
 def _add_members(new: DataFrame, order, id_column: str, start: int,
-                 schema: T.StructType) -> DataFrame:
+                 schema: T.StructType, empty: set[str] | None = None,
+                 table: str | None = None) -> DataFrame:
     # Most merges add no regions, countries or categories: skip numbering then.
     if new.isEmpty():
+        if empty is not None and table is not None:
+            empty.add(table)
         return _empty(new.sparkSession, schema)
     numbered = assign_ordered_ids(new, order, id_column, start=start)
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -109,8 +112,9 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
                     "customers": (customers, "CustomerID"),
                     "categories": (categories, "ProductCategoryID"),
                     "products": (products, "ProductID"), "orders": (orders, "OrderID")})
+    empty: set[str] = set()
     new_regions = _add_members(new_regions, ["Region"], "RegionID", top["regions"] + 1,
-                               SHOP_SCHEMAS["shop_regions"])
+                               SHOP_SCHEMAS["shop_regions"], empty, "shop_regions")
     region_lookup = build_lookup(regions.unionByName(new_regions), "Region", "Region", "RegionID")
 
     country_pairs = resolve_foreign_key(valid.select("Country", "Region").distinct(), region_lookup,
@@ -118,7 +122,7 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     new_countries = (country_pairs.join(countries.select("Country"), "Country", "left_anti")
                      .groupBy("Country").agg(F.max("RegionID").alias("RegionID")))
     new_countries = _add_members(new_countries, ["Country"], "CountryID", top["countries"] + 1,
-                                 SHOP_SCHEMAS["shop_countries"])
+                                 SHOP_SCHEMAS["shop_countries"], empty, "shop_countries")
     country_lookup = build_lookup(countries.unionByName(new_countries), "Country", "Country",
                                   "CountryID")
 
@@ -130,7 +134,7 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     new_categories = _add_members(new_categories,
                                   ["ProductCategory", "ProductCategoryDescription"],
                                   "ProductCategoryID", top["categories"] + 1,
-                                  SHOP_SCHEMAS["shop_categories"])
+                                  SHOP_SCHEMAS["shop_categories"], empty, "shop_categories")
     category_lookup = build_lookup(categories.unionByName(new_categories), "ProductCategory",
                                    "ProductCategory", "ProductCategoryID")
 
@@ -142,7 +146,8 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     triples = kept.select("ProductName", "ProductUnitPrice", "ProductCategoryID").distinct()
     new_products = _add_members(triples,
                                 ["ProductName", "ProductUnitPrice", "ProductCategoryID"],
-                                "ProductID", top["products"] + 1, SHOP_SCHEMAS["shop_products"])
+                                "ProductID", top["products"] + 1, SHOP_SCHEMAS["shop_products"],
+                                empty, "shop_products")
     product_lookup = build_lookup(products.unionByName(new_products), "ProductName",
                                   "ProductName", "ProductID")
 
@@ -154,7 +159,8 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     new_customers = _add_members(
         new_customers,
         [F.concat("FirstName", "LastName"), "FirstName", "Address", "City", "CountryID"],
-        "CustomerID", top["customers"] + 1, SHOP_SCHEMAS["shop_customers"])
+        "CustomerID", top["customers"] + 1, SHOP_SCHEMAS["shop_customers"], empty,
+        "shop_customers")
     customer_lookup = build_lookup(customers.unionByName(new_customers), full_name(), "Name",
                                    "CustomerID")
 
@@ -173,10 +179,12 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
         "CustomerID", "ProductID", parse_compact_date("OrderDate").alias("OrderDate"),
         F.col("QuantityOrderded").cast("bigint").alias("QuantityOrdered"),
     )
+    members = {"shop_regions": new_regions, "shop_countries": new_countries,
+               "shop_categories": new_categories, "shop_products": new_products,
+               "shop_customers": new_customers}
     staged = out.stage({
-        "shop_regions": new_regions, "shop_countries": new_countries,
-        "shop_categories": new_categories, "shop_products": new_products,
-        "shop_customers": new_customers,
+        # Member tables with nothing new are left as they are (no empty folder).
+        **{name: frame for name, frame in members.items() if name not in empty},
         "shop_order_details": added.select(*[f.name for f in SHOP_SCHEMAS["shop_order_details"].fields]),
         MERGED_LINES: valid.select(*LINE_KEY),
         MERGED_POSITIONS: added.select(*LINE_KEY, "Position", "OrderID"),
