@@ -97,7 +97,11 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     spark = export.sparkSession
     ensure_tables(out)
     cur = {name: out.read(name, schema) for name, schema in {**SHOP_SCHEMAS, **BOOKKEEPING}.items()}
-    fresh = dedup_export_lines(export).join(cur[MERGED_LINES], list(LINE_KEY), "left_anti")
+    # Only keys of the batches arriving now can collide: narrow the record
+    # of merged lines to them before the anti join.
+    arriving = export.select("batch_id").distinct()
+    merged = cur[MERGED_LINES].join(arriving, "batch_id", "left_semi")
+    fresh = dedup_export_lines(export).join(merged, list(LINE_KEY), "left_anti")
     fresh = fresh.checkpoint(eager=True)
     quarantine = rejected_lines(fresh)
     valid = fresh.join(quarantine.select(*LINE_KEY), list(LINE_KEY), "left_anti")
