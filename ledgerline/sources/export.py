@@ -28,8 +28,10 @@ def read_export_text(spark: SparkSession, path: str, batch_id: int | None = None
 
     Fields bind by header name, so reordered columns read the same.  An empty
     field reads as '' (not null), a short line fails the scan, blank lines are
-    skipped, and ``line_no`` is the 1-based line position inside each file
-    (file, then split start, then row order within the split).
+    skipped, each line is stripped of white space at both ends (a tab there
+    is a field separator, so it makes the line malformed instead), and
+    ``line_no`` is the 1-based line position inside each file (file, then
+    split start, then row order within the split).
     """
     raw = (
         spark.read.options(sep="\t", header=True, quote="", escape="", mode="FAILFAST",
@@ -48,8 +50,14 @@ def read_export_text(spark: SparkSession, path: str, batch_id: int | None = None
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    # Strip a trailing carriage return left by CRLF line ends on the last field.
-    tagged = tagged.withColumn("OrderDate", F.regexp_replace("OrderDate", "\r$", ""))
+    # Each line is stripped of white space at both ends: the leading white
+    # space of the file's first column and the trailing white space (a CR
+    # left by CRLF line ends included) of its last column.
+    first, last = raw.columns[0], raw.columns[-1]
+    if first in EXPORT_FIELDS:
+        tagged = tagged.withColumn(first, F.regexp_replace(first, r"^\s+", ""))
+    if last in EXPORT_FIELDS:
+        tagged = tagged.withColumn(last, F.regexp_replace(last, r"\s+$", ""))
     numbered = assign_ordered_ids(tagged, ["_file", "_block", "_seq"], "_line")
     files = assign_ordered_ids(numbered.select("_file").distinct(), ["_file"], "_file_no")
     first_line = numbered.groupBy("_file").agg(F.min("_line").alias("_first"))

@@ -64,3 +64,12 @@ def test_header_only_gives_empty_tables(spark):
                                   new_store(spark))
     assert all(frame.count() == 0 for frame in store.tables().values())
     assert [tuple(r) for r in reports.customer_total(store, "Anyone").collect()] == [(None, None)]
+
+
+def test_lines_are_stripped_at_both_ends_only(spark):
+    text = as_text()
+    text[1] = "  " + text[1] + "  "
+    line = read_export_text(spark, write(text)).orderBy("line_no").collect()[0]
+    assert line["Name"] == "Anabela Reis"
+    assert line["OrderDate"] == "20200331;20200101;20200331"
+    assert line["Address"] == '"Quinta" 4, Lote 2'
