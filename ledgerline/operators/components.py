@@ -36,9 +36,15 @@ def connected_components(membership: DataFrame, node: str = "node", key: str = "
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_min, "key").groupBy("node").agg(
             F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))
+        hooked = labels.join(offered, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("offer", "label")).alias("hooked"))
+        # Pointer jumping: a row's new label may itself carry a smaller label.
+        jumps = hooked.select(F.col("node").alias("hooked"), F.col("hooked").alias("jump"))
+        updated = hooked.join(jumps, "hooked", "left").select(
+            "node", F.least("hooked", F.coalesce("jump", "hooked")).alias("new_label"), "label")
+        updated = updated.select(
+            "node", F.col("new_label").alias("label"),
+            (F.col("new_label") < F.col("label")).alias("_changed"))
         updated = updated.checkpoint(eager=True)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

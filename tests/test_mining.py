@@ -152,3 +152,18 @@ def test_quantiles_on_real_amounts(spark, data_dir):
             positions = np.nonzero(values == got[country][column])[0] + 1
             target = math.ceil(q * n)
             assert positions.size and np.min(np.abs(positions - target)) <= 0.01 * n + 1e-9
+
+
+def test_identity_groups_follow_a_long_chain(spark):
+    # Made-up chain: row i shares a name with i+1 when i is even, an address when odd.
+    rows = []
+    for i in range(40):
+        name = f"N{i // 2}" if i % 2 == 0 else f"N{(i - 1) // 2}"
+        address = f"A{(i + 1) // 2}"
+        rows.append((100 - i, name, "X", address, "C", 1))
+    rows.append((500, "Lone", "Row", None, "C", 1))
+    store = store_frames(spark, shop_customers=rows)
+    got = {r["CustomerID"]: (r["GroupID"], r["GroupSize"])
+           for r in mining.customer_identity_groups(store).collect()}
+    assert got[500] == (500, 1)
+    assert {got[100 - i] for i in range(40)} == {(61, 40)}
