@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans.normalize import _VALID, _positions_sql, PRODUCT_LISTS, product_positions
+from ledgerline.operators.reshape import unnest_linked_lists
+from ledgerline.plans.normalize import _VALID, _positions_sql, PRODUCT_LISTS
 
 def _arrival() -> F.Column:
     """Arrival order of a line: (received_at, batch_id)."""
@@ -25,9 +26,8 @@ def product_price_history(valid: DataFrame) -> DataFrame:
     PriceText, Price (decimal), FirstReceivedAt, FirstBatchID, LastReceivedAt,
     Batches, Positions.
     """
-    positions = product_positions(valid.select(
-        "batch_id", "line_no", "received_at", *PRODUCT_LISTS)).join(
-        valid.select("batch_id", "line_no", "received_at"), ["batch_id", "line_no"])
+    positions = unnest_linked_lists(valid, PRODUCT_LISTS,
+                                    keep=("batch_id", "line_no", "received_at"))
     grouped = positions.groupBy("ProductName", F.col("ProductUnitPrice").alias("PriceText")).agg(
         F.min(_arrival()).alias("first"), F.max("received_at").alias("LastReceivedAt"),
         F.countDistinct("batch_id").alias("Batches"), F.count(F.lit(1)).alias("Positions"))
