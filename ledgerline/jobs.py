@@ -32,92 +32,113 @@ def _store(spark: SparkSession, folder: str) -> ShopStore:
 # -- sales reports over the stored database ---------------------------------
 
 def customer_order_lines(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Every order line of one customer name (default: the name of CustomerID 1)."""
     store = _store(spark, folder)
     return reports.customer_order_lines(store, name if name is not None
                                         else default_customer_name(store))
 
 
 def customer_total(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Total revenue of one customer name, always exactly one row."""
     store = _store(spark, folder)
     return reports.customer_total(store, name if name is not None
                                   else default_customer_name(store))
 
 
 def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per CustomerID shown by full name, largest first."""
     return reports.sales_by_customer(_store(spark, folder))
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per region, largest first."""
     return reports.sales_by_region(_store(spark, folder))
 
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per country rounded to whole units, largest first."""
     return reports.sales_by_country(_store(spark, folder))
 
 
 def country_rank_in_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries ranked inside their region by rounded revenue."""
     return reports.country_rank_in_region(_store(spark, folder))
 
 
 def top_country_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading country of each region, tied leaders kept."""
     return reports.top_country_per_region(_store(spark, folder))
 
 
 def quarterly_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer per calendar quarter of each year."""
     return reports.quarterly_customer_sales(_store(spark, folder))
 
 
 def top_customers_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best customers of every quarter, ties kept."""
     return reports.top_customers_per_quarter(_store(spark, folder))
 
 
 def monthly_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per calendar month over all years, ranked."""
     return reports.monthly_sales_rank(_store(spark, folder))
 
 
 def longest_order_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's longest stretch without orders and its two dates."""
     return reports.longest_order_gap(_store(spark, folder))
 
 
 # -- customer, product and region analytics ---------------------------------
 
 def customer_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per customer: lines, units, revenue, dates, longest gap."""
     return analytics.customer_sales_profile(_store(spark, folder))
 
 
 def region_quarter_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and order lines per region per quarter of each year."""
     return analytics.region_quarter_sales(_store(spark, folder))
 
 
 def category_product_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ranked inside their category by revenue, top ten ranks."""
     return analytics.category_product_rank(_store(spark, folder))
 
 
 def customer_rank_in_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer ranked inside its country by revenue."""
     return analytics.customer_rank_in_country(_store(spark, folder))
 
 
 def region_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per region and year next to the previous year's and the growth."""
     return analytics.region_year_growth(_store(spark, folder))
 
 
 def customer_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's revenue per order day and running total."""
     return analytics.customer_running_total(_store(spark, folder))
 
 
 def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-selling products by units per month, ties kept."""
     return analytics.top_products_per_month(_store(spark, folder))
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1..5 per customer."""
     return analytics.rfm_scores(_store(spark, folder))
 
 
 def category_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and lines per region and product category."""
     return analytics.category_sales_by_region(_store(spark, folder))
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by first-order year and how many still order later."""
     return analytics.customer_cohort_retention(_store(spark, folder))
 
 
@@ -128,48 +149,57 @@ def _output_store(spark: SparkSession, purpose: str, output: str | None) -> Tabl
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in the stored tables' required columns."""
     return integrity.store_not_null(_store(spark, folder).tables()).orderBy(
         "TableName", "KeyValue", "ColumnName")
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys held by more than one row in the stored tables."""
     return integrity.store_primary_key(_store(spark, folder).tables()).orderBy(
         "TableName", "KeyValue")
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored child rows whose foreign key has no parent."""
     return integrity.store_foreign_key(_store(spark, folder).tables()).orderBy(
         "ChildTable", "ChildKey", "ColumnName")
 
 
 def store_integrity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, duplicate-key and orphan counts per stored table."""
     return integrity.integrity_summary(_store(spark, folder).tables()).orderBy(
         "TableName", "CheckName")
 
 
 def cascade_delete(spark: SparkSession, folder: str, region_id: int = 1,
                    output: str | None = None) -> DataFrame:
+    """Delete a region and its dependents; report remaining and removed rows."""
     store = _store(spark, folder)
     out = _output_store(spark, "cascade-delete", output)
     return store_jobs.cascade_delete_region(store, out, region_id).orderBy("TableName")
 
 
 def clean_order_details(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Trusted order lines written as a table, rejects quarantined."""
     out = _output_store(spark, "clean-order-details", output)
     return store_jobs.write_clean_order_lines(_store(spark, folder), out).orderBy("OrderID")
 
 
 def assign_ordered_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Seq 1..N over distinct OrderIDs in date order."""
     return store_jobs.ordered_order_ids(_store(spark, folder)).orderBy("Seq")
 
 
 def replace_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the customer table atomically under its fixed schema, read back."""
     out = _output_store(spark, "replace-table", output)
     customers = read_shop_table(spark, folder, "shop_customers")
     return tablestore.replace_table(out, "shop_customers", customers, CUSTOMERS).orderBy("CustomerID")
 
 
 def append_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Append the order lines to themselves atomically, read back."""
     out = _output_store(spark, "append-rows", output)
     details = read_shop_table(spark, folder, "shop_order_details")
     tablestore.replace_table(out, "shop_order_details", details, ORDER_DETAILS)
@@ -179,6 +209,7 @@ def append_rows(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def sql_over_tables(spark: SparkSession, folder: str, statement: str | None = None,
                     args: dict | None = None) -> DataFrame:
+    """Caller SQL over the stored tables registered under their names."""
     return store_jobs.sql_over_tables(spark, _store(spark, folder),
                                       statement or store_jobs.DEFAULT_STORE_SQL, args)
 
@@ -194,10 +225,12 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_wide_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct export lines with LineOrder in (batch_id, line_no) order."""
     return export_source.read_wide_export(_export(spark, folder)).orderBy("LineOrder")
 
 
 def dedup_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (batch_id, line_no) of the landed export."""
     return export_source.dedup_export_lines(_export(spark, folder)).orderBy("batch_id", "line_no")
 
 
@@ -211,22 +244,26 @@ def validate_export(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def unnest_linked_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per aligned list position of each valid export line."""
     return reshape.unnest_linked_lists(
         _valid(spark, folder), LIST_FIELDS, keep=("batch_id", "line_no")
     ).orderBy("batch_id", "line_no", "Position")
 
 
 def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (Country, Region) pairs of the valid export lines."""
     return reshape.distinct_members(_valid(spark, folder), ["Country", "Region"]).orderBy(
         "Country", "Region")
 
 
 def split_person_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct customer name split into first and last name."""
     names = _valid(spark, folder).select("Name").distinct()
     return reshape.split_person_name(names).orderBy("Name")
 
 
 def resolve_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid line's country name swapped for the stored CountryID."""
     countries = read_shop_table(spark, folder, "shop_countries")
     lookup = keys.build_lookup(countries, "Country", "Country", "CountryID")
     lines = _valid(spark, folder).select("batch_id", "line_no", "Country")
@@ -235,14 +272,17 @@ def resolve_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Region table built from the export, numbered by name."""
     return normalize.dim_region(_valid(spark, folder)).orderBy("RegionID")
 
 
 def lookup_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Region name to RegionID."""
     return normalize.lookup_region(normalize.dim_region(_valid(spark, folder))).orderBy("Region")
 
 
 def dim_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Country table built from the export."""
     valid = _valid(spark, folder)
     return normalize.dim_country(valid, normalize.lookup_region(normalize.dim_region(valid))
                                  ).orderBy("CountryID")
@@ -253,69 +293,82 @@ def _countries(valid: DataFrame) -> DataFrame:
 
 
 def lookup_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Country name to CountryID."""
     return normalize.lookup_country(_countries(_valid(spark, folder))).orderBy("Country")
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer table built from the export."""
     valid = _valid(spark, folder)
     return normalize.dim_customer(valid, normalize.lookup_country(_countries(valid))
                                   ).orderBy("CustomerID")
 
 
 def lookup_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Full customer name to the highest CustomerID holding it."""
     valid = _valid(spark, folder)
     customers = normalize.dim_customer(valid, normalize.lookup_country(_countries(valid)))
     return normalize.lookup_customer(customers).orderBy("Name")
 
 
 def dim_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Category table built from the export, first description kept."""
     return normalize.dim_product_category(_valid(spark, folder)).orderBy("ProductCategoryID")
 
 
 def lookup_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Category name to ProductCategoryID."""
     categories = normalize.dim_product_category(_valid(spark, folder))
     return normalize.lookup_product_category(categories).orderBy("ProductCategory")
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table built from the export, first quoted price kept."""
     valid = _valid(spark, folder)
     lookup = normalize.lookup_product_category(normalize.dim_product_category(valid))
     return normalize.dim_product(valid, lookup).orderBy("ProductID")
 
 
 def lookup_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product name to ProductID."""
     valid = _valid(spark, folder)
     lookup = normalize.lookup_product_category(normalize.dim_product_category(valid))
     return normalize.lookup_product(normalize.dim_product(valid, lookup)).orderBy("ProductName")
 
 
 def fact_order_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line table built from the export."""
     valid = _valid(spark, folder).checkpoint(eager=True)
     return normalize.normalize(valid).order_details.orderBy("OrderID")
 
 
 def normalize_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the export into six checked tables published together."""
     out = _output_store(spark, "normalize-export", output)
     return load.normalize_export(_export(spark, folder), out).order_details.orderBy("OrderID")
 
 
 def export_sales_by_region(spark: SparkSession, folder: str, output: str | None = None
                            ) -> DataFrame:
+    """Normalize the export, then revenue per region."""
     out = _output_store(spark, "export-sales-by-region", output)
     return reports.sales_by_region(load.normalize_export(_export(spark, folder), out))
 
 
 def export_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products quoted at two or more prices in the export."""
     return normalize.price_conflicts(_valid(spark, folder))
 
 
 def namesake_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Full names held by several customer rows."""
     valid = _valid(spark, folder)
     customers = normalize.dim_customer(valid, normalize.lookup_country(_countries(valid)))
     return normalize.namesakes(valid, customers)
 
 
 def late_export_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches with order lines dated long before the batch arrived."""
     return normalize.late_batches(_valid(spark, folder))
 
 
@@ -331,30 +384,37 @@ def pack_wide_export(spark: SparkSession, folder: str, output: str | None = None
 # -- mining, estimates and sampling ------------------------------------------
 
 def bought_together_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs most often bought in one basket, top 1000 ranks."""
     return mining.bought_together_pairs(_store(spark, folder))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of 1 to 3 products in at least 0.5% of baskets."""
     return mining.frequent_product_sets(_store(spark, folder))
 
 
 def approx_distinct_customers_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per region."""
     return mining.approx_distinct_customers_per_region(_store(spark, folder))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line amounts per country."""
     return mining.approx_amount_quantiles(_store(spark, folder))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least 1% of all units sold."""
     return mining.approx_top_products(_store(spark, folder))
 
 
 def sample_order_lines_by_region(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of order lines with their region."""
     return mining.sample_order_lines_by_region(_store(spark, folder), seed=seed)
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows grouped by chains of equal names or addresses."""
     return mining.customer_identity_groups(_store(spark, folder))
 
 
@@ -379,26 +439,32 @@ def incremental_export_load(spark: SparkSession, folder: str, output: str | None
 # -- learned views --------------------------------------------------------------
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers clustered by recency, frequency and spend."""
     return models.customer_segments(_store(spark, folder))
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per region for the next twelve months."""
     return models.monthly_sales_forecast(_store(spark, folder))
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unbought products per customer from implicit-feedback ALS."""
     return models.product_recommendations(_store(spark, folder))
 
 
 # -- audits of the export -----------------------------------------------------
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quoted price per product with first and last arrival."""
     return export_audit.product_price_history(_valid(spark, folder))
 
 
 def customer_address_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses per customer name over time: moves and namesakes."""
     return export_audit.customer_address_changes(_valid(spark, folder))
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets per region and year by number of distinct products."""
     return mining.basket_size_distribution(_store(spark, folder))
