@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_arrays import byte_runs
+from ledgerline.llm.sessions import finished_shuffles_removed
 from ledgerline.session import checkpoint_dir
+from ledgerline.sources.tablestore import scratch_folder
 
 LENGTH = 200
 GRAM = 32
@@ -132,7 +134,10 @@ def _with_text(texts: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _split(blocks: DataFrame, width: int) -> DataFrame:
-    """Blocks with their bytes cut into blocks of at most ``width`` strings, placed by the anchor."""
+    """Blocks with their bytes cut into blocks of at most ``width`` strings, placed by the anchor.
+
+    ``parent`` is the start of the block that each was cut from.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = xxhash.xxh64_intdigest
         for batch in batches:
@@ -148,24 +153,32 @@ def _split(blocks: DataFrame, width: int) -> DataFrame:
                         base = first + own % width  # the last string of the untruncated block
                         core = text[base:base - width + 1 + LENGTH]
                         rows.append(row)
-                        found.append((start + first, last - first + 1, own,
+                        found.append((start, start + first, last - first + 1, own,
                                       _signed(hashed(core, own // width)),
                                       _signed(hashed(text[first:last + LENGTH], own))))
                         first = last + 1
                 at = pa.array(rows, pa.int32())
-                columns = list(zip(*found)) or [[]] * 5
-                kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
-                texts = [text[s - b:s - b + n + LENGTH - 1] for text, b, s, n in zip(
-                    part.column(5).take(at).to_pylist(), part.column(2).take(at).to_pylist(),
-                    columns[0], columns[1])] if width > 1 else [b""] * len(rows)
+                columns = list(zip(*found)) or [[]] * 6
+                kinds = (*[pa.int32()] * 4, *[pa.int64()] * 2)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(at), part.column(1).take(at),
-                     *(pa.array(c, k) for c, k in zip(columns, kinds)), pa.array(texts, pa.binary())],
-                    ["id", "print", "start", "strings", "shift", "core", "whole", "bytes"])
+                     *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                    ["id", "print", "parent", "start", "strings", "shift", "core", "whole"])
 
     kind = blocks.schema["id"].dataType.simpleString()
     return blocks.select("id", "print", "start", "strings", "shift", "bytes").mapInArrow(
-        cut, f"id {kind}, print bigint, {BLOCK}, bytes binary")
+        cut, f"id {kind}, print bigint, parent int, {BLOCK}")
+
+
+def _parts(blocks: DataFrame, parts: DataFrame) -> DataFrame:
+    """``parts`` of ``blocks``, each with its bytes."""
+    own = parts.select(F.col("id").alias("_id"), F.col("print").alias("_print"), "parent",
+                       F.struct("start", "strings", "shift").alias("part"))
+    met = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")) & (
+        F.col("start") == F.col("parent"))
+    return blocks.join(own, met).select("id", "print", "part.*", F.substring(
+        "bytes", F.col("part.start") - F.col("parent") + 1, F.col("part.strings") + LENGTH - 1)
+        .alias("bytes"))
 
 
 def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
@@ -212,17 +225,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("print"), text.alias("text"))
-    decided = _decided(_first_blocks(texts)).checkpoint()
-    removed = [decided.where("repeated").select("id", "print", "start", "strings")]
-    blocks = _with_text(texts, decided.where("look"))
-    for width in WIDTHS:
-        split = _split(blocks, width).checkpoint()
-        decided = _decided(split.drop("bytes")).checkpoint()
-        removed.append(decided.where("repeated").select("id", "print", "start", "strings"))
-        looked = decided.where("look").select("id", "print", "start")
-        blocks = split.join(looked.withColumnsRenamed({"id": "_id", "print": "_print", "start": "_start"}),
-                            F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
-                            & (F.col("start") == F.col("_start")), "left_semi")
+    with finished_shuffles_removed(docs.sparkSession):
+        decided = _decided(_first_blocks(texts)).checkpoint()
+        removed = [decided.where("repeated").select("id", "print", "start", "strings")]
+        written = scratch_folder(docs.sparkSession, "open-passages")
+        _with_text(texts, decided.where("look")).write.parquet(written)
+        blocks = docs.sparkSession.read.parquet(written)
+        for width in WIDTHS:
+            decided = _decided(_split(blocks, width).checkpoint()).checkpoint()
+            removed.append(decided.where("repeated").select("id", "print", "start", "strings"))
+            blocks = _parts(blocks, decided.where("look"))
     gone = removed[0]
     for more in removed[1:]:
         gone = gone.unionByName(more)
