@@ -17,6 +17,7 @@ from ledgerline.plans import (
     analytics, export_audit, load, merge, mining, models, normalize, reports, store_jobs,
 )
 from ledgerline.plans.common import default_customer_name
+from ledgerline.session import checkpointed
 from ledgerline.schema import CUSTOMERS, LIST_FIELDS, ORDER_DETAILS
 from ledgerline.sources import export as export_source
 from ledgerline.sources import tablestore
@@ -338,7 +339,7 @@ def lookup_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_order_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Order-line table built from the export."""
-    valid = _valid(spark, folder).checkpoint(eager=True)
+    valid = checkpointed(_valid(spark, folder))
     return normalize.normalize(valid).order_details.orderBy("OrderID")
 
 
@@ -375,7 +376,7 @@ def late_export_batches(spark: SparkSession, folder: str) -> DataFrame:
 def pack_wide_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The store as wide export lines; the text file goes to ``output`` (or a scratch folder)."""
     # Packed once: the same rows feed the text file and the returned frame.
-    packed = load.pack_wide_export(_store(spark, folder)).checkpoint(eager=True)
+    packed = checkpointed(load.pack_wide_export(_store(spark, folder)))
     target = output or scratch_folder(spark, "pack-wide-export")
     load.write_export_text(packed, target)
     return packed

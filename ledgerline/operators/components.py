@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpoint_dir
 
 
-def connected_components(membership: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(membership: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, component) with component = the smallest node ID of its component.
 
     ``membership`` has one row per (node, key); nodes without keys must be
@@ -32,7 +31,7 @@ def connected_components(membership: DataFrame, node: str = "node", key: str = "
     edges = edges.checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_min, "key").groupBy("node").agg(
             F.min("key_label").alias("offer"))
@@ -50,4 +49,3 @@ def connected_components(membership: DataFrame, node: str = "node", key: str = "
         labels = updated.drop("_changed")
         if changed == 0:
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

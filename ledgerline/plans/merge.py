@@ -10,7 +10,7 @@ CustomerID with that full name and its product the highest ProductID with
 that name.
 
 Each merge is one commit of the versioned store: the six tables, the record
-of merged lines (so a rerun adds nothing) and the quarantine of malformed
+of handled lines, rejected ones included (so a rerun adds nothing), and the quarantine of malformed
 lines appear together or not at all.  IDs already written never change.
 """
 
@@ -31,6 +31,7 @@ from ledgerline.plans.normalize import _VALID as _SQL_VALID
 from ledgerline.plans.normalize import _positions_sql as _sql_positions
 from ledgerline.functions.calendar import parse_compact_date
 from ledgerline.operators.validate import rejected_lines
+from ledgerline.session import checkpointed
 from ledgerline.schema import EXPORT_LINES, SHOP_SCHEMAS
 from ledgerline.sources.export import LINE_KEY, dedup_export_lines
 from ledgerline.sources.tablestore import TableStore
@@ -102,7 +103,7 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     arriving = export.select("batch_id").distinct()
     merged = cur[MERGED_LINES].join(arriving, "batch_id", "left_semi")
     fresh = dedup_export_lines(export).join(merged, list(LINE_KEY), "left_anti")
-    fresh = fresh.checkpoint(eager=True)
+    fresh = checkpointed(fresh)
     quarantine = rejected_lines(fresh)
     valid = fresh.join(quarantine.select(*LINE_KEY), list(LINE_KEY), "left_anti")
 
@@ -190,7 +191,7 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
         # Member tables with nothing new are left as they are (no empty folder).
         **{name: frame for name, frame in members.items() if name not in empty},
         "shop_order_details": added.select(*[f.name for f in SHOP_SCHEMAS["shop_order_details"].fields]),
-        MERGED_LINES: valid.select(*LINE_KEY),
+        MERGED_LINES: fresh.select(*LINE_KEY),
         MERGED_POSITIONS: added.select(*LINE_KEY, "Position", "OrderID"),
         QUARANTINE: quarantine,
     }, {**SHOP_SCHEMAS, **BOOKKEEPING})
@@ -222,24 +223,23 @@ def load_in_batches(export: DataFrame, out: TableStore, batches_per_commit: int
                     max_commits: int | None = None) -> int:
     """Merge ``export`` into ``out`` in ascending batch_id, a group of batches per commit.
 
-    Progress is the store itself: a commit records its merged lines, so a
-    stopped run restarts after the last committed group and a repeated group
-    adds nothing.  Only the next group's batch IDs (at most
+    Progress is the store itself: a commit records every line it has handled,
+    so a stopped run goes on with the batches that are not recorded, a batch that
+    lands late among them, and a repeated group adds nothing.  Only the next group's batch IDs (at most
     ``batches_per_commit`` values) are brought to the driver.  Returns the
     number of commits made.
     """
     ensure_tables(out)
     commits = 0
-    batch_ids = export.select("batch_id").distinct()
+    handled = out.read(MERGED_LINES, MERGED_LINES_SCHEMA).select("batch_id").distinct()
+    pending = checkpointed(export.select("batch_id").distinct().join(handled, "batch_id", "left_anti"))
     while max_commits is None or commits < max_commits:
-        merged = out.read(MERGED_LINES, MERGED_LINES_SCHEMA).select("batch_id").distinct()
-        last = merged.select(F.max("batch_id")).first()[0]
-        pending = batch_ids if last is None else batch_ids.where(F.col("batch_id") > last)
         group = [r["batch_id"] for r in
                  pending.orderBy("batch_id").limit(batches_per_commit).collect()]
         if not group:
             break
         merge_lines(export.where(F.col("batch_id").isin(group)), out)
+        pending = pending.where(F.col("batch_id") > group[-1])
         commits += 1
     return commits
 

@@ -13,6 +13,7 @@ from ledgerline.functions.money import line_amount
 from ledgerline.operators.baskets import basket_items, count_candidate_triples, count_pairs
 from ledgerline.operators.components import connected_components
 from ledgerline.plans.common import customer_places, priced_lines
+from ledgerline.session import checkpointed
 from ledgerline.sources.store import ShopStore
 
 # With at most this many distinct products, all of them are paired directly;
@@ -48,7 +49,7 @@ def bought_together_pairs(store: ShopStore, top: int = 1000,
     """
     lines = store.order_lines()
     items = lines.select("CustomerID", "OrderDate", "ProductID").distinct()
-    item_counts = items.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    item_counts = checkpointed(items.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n")))
     floor = 1
     if item_counts.limit(small_catalog + 1).count() > small_catalog:
         head = item_counts.orderBy(F.col("n").desc(), "ProductID").limit(512)
@@ -82,13 +83,13 @@ def frequent_product_sets(store: ShopStore, min_support: float = 0.005,
     frequent = F.col("Baskets") * F.lit(1.0) >= F.lit(min_support * n_baskets)
     singles = items.groupBy("ProductID").agg(F.count(F.lit(1)).cast("bigint").alias("Baskets")).where(
         frequent)
-    pairs = count_pairs(basket_items(lines, singles)).where(frequent).checkpoint(eager=True)
+    pairs = checkpointed(count_pairs(basket_items(lines, singles)).where(frequent))
     left = pairs.select(F.col("ProductA").alias("a"), F.col("ProductB").alias("b"))
     right = pairs.select(F.col("ProductA").alias("a"), F.col("ProductB").alias("c"))
     closing = pairs.select(F.col("ProductA").alias("b"), F.col("ProductB").alias("c"))
     candidates_df = (left.join(right, "a").where(F.col("b") < F.col("c"))
                      .join(closing, ["b", "c"], "left_semi"))
-    candidates_df = candidates_df.checkpoint(eager=True)
+    candidates_df = checkpointed(candidates_df)
     triple_items = pairs.select(F.col("ProductA").alias("ProductID")).unionByName(
         pairs.select(F.col("ProductB").alias("ProductID"))).distinct()
     limit = MAX_SHIPPED_CANDIDATES if max_shipped_candidates is None else max_shipped_candidates

@@ -52,18 +52,17 @@ def cascade_delete_region(store: ShopStore, out: TableStore, region_id: int = 1)
     before = store.tables()
     after = integrity.cascade_delete(before, region_id)
     out.commit(replace=after, schemas=SHOP_SCHEMAS)
-    counts = []
-    for name, df in before.items():
-        total = df.groupBy(F.lit(name).alias("TableName")).agg(F.count(F.lit(1)).alias("n"))
-        left = out.read(name, SHOP_SCHEMAS[name]).groupBy(F.lit(name).alias("TableName")).agg(
-            F.count(F.lit(1)).alias("Remaining"))
-        counts.append(total.join(left, "TableName", "left").select(
-            "TableName", F.coalesce("Remaining", F.lit(0)).alias("Remaining"),
-            (F.col("n") - F.coalesce("Remaining", F.lit(0))).alias("Removed")))
-    result = counts[0]
-    for frame in counts[1:]:
+    counted = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("TableName"), (F.col("n") * stays).alias("Remaining"),
+            (F.col("n") * gone).alias("Removed"))
+        for name in before
+        for df, stays, gone in ((before[name], 0, 1), (out.read(name, SHOP_SCHEMAS[name]), 1, -1))]
+    result = counted[0]
+    for frame in counted[1:]:
         result = result.unionByName(frame)
-    return result
+    return result.groupBy("TableName").agg(F.sum("Remaining").alias("Remaining"),
+                                           F.sum("Removed").alias("Removed"))
 
 
 def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

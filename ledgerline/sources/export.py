@@ -48,6 +48,7 @@ def read_export_text(spark: SparkSession, path: str, batch_id: int | None = None
         *[F.coalesce(F.col(f"`{f}`"), F.lit("")).alias(f) for f in EXPORT_FIELDS],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_written"),
         F.monotonically_increasing_id().alias("_seq"),
     )
     # Each line is stripped of white space at both ends: the leading white
@@ -59,13 +60,15 @@ def read_export_text(spark: SparkSession, path: str, batch_id: int | None = None
     if last in EXPORT_FIELDS:
         tagged = tagged.withColumn(last, F.regexp_replace(last, r"\s+$", ""))
     numbered = assign_ordered_ids(tagged, ["_file", "_block", "_seq"], "_line")
-    files = assign_ordered_ids(numbered.select("_file").distinct(), ["_file"], "_file_no")
+    # A file's batch ID is the time it was written and a hash of its path: the
+    # same in every read, in order of arrival, and never that of another file.
+    file_batch = F.shiftleft(F.unix_millis("_written"), 20) + F.pmod(F.xxhash64("_file"), F.lit(1 << 20))
     first_line = numbered.groupBy("_file").agg(F.min("_line").alias("_first"))
     return (
-        numbered.join(first_line, "_file").join(files, "_file")
+        numbered.join(first_line, "_file")
         .select(
             (F.lit(batch_id).cast("bigint") if batch_id is not None
-             else F.col("_file_no")).alias("batch_id"),
+             else file_batch).alias("batch_id"),
             (F.col("_line") - F.col("_first") + 1).alias("line_no"),
             F.current_timestamp().alias("received_at"),
             *EXPORT_FIELDS,

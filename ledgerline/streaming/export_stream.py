@@ -30,6 +30,7 @@ from ledgerline.operators.reshape import unnest_linked_lists
 from ledgerline.operators.validate import rejection_reason
 from ledgerline.plans import merge
 from ledgerline.plans.normalize import FACT_LISTS
+from ledgerline.session import checkpointed
 from ledgerline.schema import EXPORT_LINES
 from ledgerline.sources.export import EXPORT_COLUMNS, LINE_KEY
 from ledgerline.sources.tablestore import TableStore
@@ -173,7 +174,7 @@ def stream_hourly_arrivals(stream: DataFrame, store: TableStore, checkpoint: str
     def process(batch: DataFrame, epoch: int) -> None:
         if _committed(store, epoch):
             return
-        fresh = batch.checkpoint(eager=True)
+        fresh = checkpointed(batch)
         hour = F.window("received_at", "1 hour").start.alias("WindowStart")
         tagged = fresh.select(
             "batch_id", "line_no", "received_at", hour,
@@ -232,7 +233,7 @@ def stream_daily_region_sales(stream: DataFrame, store: TableStore, checkpoint:
     def process(batch: DataFrame, epoch: int) -> None:
         if _committed(store, epoch):
             return
-        consumed = batch.checkpoint(eager=True)
+        consumed = checkpointed(batch)
         fresh = consumed.where(rejection_reason().isNull())
         before = store.read(SEEN_BATCHES, _SEEN_BATCHES_SCHEMA).select(
             F.max("received_at")).first()[0]
@@ -253,7 +254,7 @@ def stream_daily_region_sales(stream: DataFrame, store: TableStore, checkpoint:
                         F.col("QuantityOrderded").cast("bigint")).alias("Amount"),
             (F.col("_cutoff").isNotNull()
              & (parse_compact_date("OrderDate") < F.col("_cutoff"))).alias("late"))
-        positions = positions.checkpoint(eager=True)
+        positions = checkpointed(positions)
         kept = positions.where(~F.col("late")).groupBy("Region", "OrderDate").agg(
             F.count(F.lit(1)).alias("Lines"), F.sum("Amount").alias("Exact"))
         late = positions.where("late").groupBy("batch_id").agg(

@@ -78,3 +78,20 @@ def test_batch_by_batch_load_resumes_after_a_stop(spark):
     assert loaded.where(F.col("Name") == "Bo Lund").count() == 2
     order_ids = [r["OrderID"] for r in out.read("shop_order_details").collect()]
     assert sorted(order_ids) == list(range(1, 9))
+
+
+def batch(number: int, *lines):
+    return [dict(line, batch_id=number, line_no=k) for k, line in enumerate(lines, 1)]
+
+
+def test_batches_load_however_late_they_land_and_malformed_ones_end(spark):
+    out = new_store(spark)
+    broken = dict(HANDMADE[2], Name="Liam")  # a one-word name, broken on purpose
+    first = [*batch(1, HANDMADE[0]), *batch(3, HANDMADE[2])]
+    merge.load_in_batches(export_frame(spark, first), out)
+    everything = export_frame(spark, [*first, *batch(2, HANDMADE[1]), *batch(4, broken)])
+    assert merge.load_in_batches(everything, out, batches_per_commit=1, max_commits=5) == 2
+    assert merge.load_in_batches(everything, out, max_commits=5) == 0
+    assert {r["batch_id"] for r in merge.loaded_order_lines(out).collect()} == {1, 2, 3}
+    merge.merge_lines(everything, out)
+    assert out.read(merge.QUARANTINE).count() == 1
