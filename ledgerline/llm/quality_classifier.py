@@ -109,7 +109,7 @@ def fit_quality_model(labelled: DataFrame, id_column: str = "doc_id", text_colum
     sample = ftrl.bounded_sample(usable, F.col(id_column), training_texts)
     rows = _counted(sample.orderBy(id_column).select(
         F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text"))).toPandas()
-    texts = [(at, share * SCALE, label)
+    texts = [(np.asarray(at), np.asarray(share) * SCALE, label)
              for label, at, share in rows.itertuples(index=False, name=None)]
     weights = ftrl.fit(texts, FEATURES, 2)[:, 0]
     weights[:FEATURES] *= SCALE
