@@ -57,7 +57,7 @@ def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _counted(texts: DataFrame) -> DataFrame:
-    """(label, features, counts) of labelled texts."""
+    """(label, features, shares) of labelled texts, as bytes of 32-bit numbers."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, shares = [], []
@@ -67,13 +67,13 @@ def _counted(texts: DataFrame) -> DataFrame:
                     own = np.concatenate((two[low:high], three[low:high]))
                     counts = np.bincount(own, minlength=FEATURES + 1)[:FEATURES]
                     at = np.flatnonzero(counts)
-                    found.append(at.astype(np.int32))
-                    shares.append((counts[at] / max(1, high - low)).astype(np.float32))
+                    found.append(at.astype(np.int32).tobytes())
+                    shares.append((counts[at] / max(1, high - low)).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int32())),
-                 pa.array(shares, pa.list_(pa.float32()))], ["label", "features", "shares"])
+                [batch.column(0), pa.array(found, pa.binary()),
+                 pa.array(shares, pa.binary())], ["label", "features", "shares"])
 
-    return texts.mapInArrow(counted, "label string, features array<int>, shares array<float>")
+    return texts.mapInArrow(counted, "label string, features binary, shares binary")
 
 
 def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -89,6 +89,8 @@ def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_colu
     rows = _counted(sample.select(F.col(label_column).cast("string").alias("label"),
                                   F.col(text_column).alias("text"))).toPandas()
     rows = rows[rows["features"].map(len) > 0]
+    rows = rows.assign(features=[np.frombuffer(at, np.int32) for at in rows["features"]],
+                       shares=[np.frombuffer(share, np.float32) for share in rows["shares"]])
     languages = sorted(rows["label"].unique())
     if not languages:
         return LanguageModel([], np.zeros((FEATURES + 1, 0), np.float32), np.zeros(0), 1.0)

@@ -79,7 +79,7 @@ def ngram_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _counted(texts: DataFrame) -> DataFrame:
-    """(label, features, shares) of labelled texts."""
+    """(label, features, shares) of labelled texts, as bytes of 32-bit numbers."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, shares = [], []
@@ -88,13 +88,13 @@ def _counted(texts: DataFrame) -> DataFrame:
                 for low, high in zip(bounds[:-1], bounds[1:]):
                     at, counts = np.unique(features[:, low:high], return_counts=True)
                     real = at < FEATURES
-                    found.append(at[real].astype(np.int32))
-                    shares.append((counts[real] / max(1, high - low)).astype(np.float32))
+                    found.append(at[real].astype(np.int32).tobytes())
+                    shares.append((counts[real] / max(1, high - low)).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int32())),
-                 pa.array(shares, pa.list_(pa.float32()))], ["label", "features", "shares"])
+                [batch.column(0), pa.array(found, pa.binary()),
+                 pa.array(shares, pa.binary())], ["label", "features", "shares"])
 
-    return texts.mapInArrow(counted, "label int, features array<int>, shares array<float>")
+    return texts.mapInArrow(counted, "label int, features binary, shares binary")
 
 
 def fit_quality_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -109,7 +109,7 @@ def fit_quality_model(labelled: DataFrame, id_column: str = "doc_id", text_colum
     sample = ftrl.bounded_sample(usable, F.col(id_column), training_texts)
     rows = _counted(sample.orderBy(id_column).select(
         F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text"))).toPandas()
-    texts = [(np.asarray(at), np.asarray(share) * SCALE, label)
+    texts = [(np.frombuffer(at, np.int32), np.frombuffer(share, np.float32) * SCALE, label)
              for label, at, share in rows.itertuples(index=False, name=None)]
     weights = ftrl.fit(texts, FEATURES, 2)[:, 0]
     weights[:FEATURES] *= SCALE
