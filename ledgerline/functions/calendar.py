@@ -32,3 +32,8 @@ def parse_compact_date(text: Column | str) -> Column:
         text.rlike(r"\A[0-9]{8}\z"),
         F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date"),
     )
+
+
+def utc_date(moment: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(moment)) / F.lit(86400)).cast("int"))

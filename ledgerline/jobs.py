@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
 from ledgerline.plans import (
-    analytics, export_audit, load, merge, mining, models, normalize, reports, store_jobs,
+    analytics, export_audit, feed_audit, flat_sales, load, merge, mining, models, normalize, reports, store_jobs,
 )
 from ledgerline.plans.common import default_customer_name
 from ledgerline.session import checkpointed
@@ -469,3 +469,31 @@ def customer_address_changes(spark: SparkSession, folder: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Baskets per region and year by number of distinct products."""
     return mining.basket_size_distribution(_store(spark, folder))
+
+
+def reconcile_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches whose landing log and stored lines disagree."""
+    landings = spark.read.parquet(f"{folder}/export_landings.parquet")
+    return feed_audit.reconcile_landings(landings, _export(spark, folder))
+
+
+def revenue_by_arrival_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order month by month of arrival, to tell when a month is final."""
+    return feed_audit.revenue_by_arrival_month(_valid(spark, folder))
+
+
+def quoted_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue at quoted prices against revenue at loaded prices, per product and year."""
+    return feed_audit.quoted_price_gap(_valid(spark, folder))
+
+
+def customer_moves_confirmed(spark: SparkSession, folder: str) -> DataFrame:
+    """How arrival order marks the addresses that clerks reviewed."""
+    reviews = spark.read.parquet(f"{folder}/address_reviews.parquet")
+    return feed_audit.customer_moves_confirmed(_valid(spark, folder), reviews)
+
+
+def flat_sales_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """All order lines with every parent's values, written with each year apart."""
+    target = output or scratch_folder(spark, "flat-sales")
+    return flat_sales.write_flat_sales(_store(spark, folder), target).orderBy("OrderID")

@@ -96,49 +96,47 @@ def count_pairs(baskets: DataFrame) -> DataFrame:
     return partial.groupBy("ProductA", "ProductB").agg(F.sum("Baskets").cast("bigint").alias("Baskets"))
 
 
-def count_candidate_triples(baskets: DataFrame, candidates: np.ndarray,
-                            chunk: int = 50_000) -> DataFrame:
-    """Baskets containing each candidate triple (rows of ``candidates``, ascending IDs).
+def count_linked_triples(baskets: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """Baskets holding each triple whose three pairs are all rows of ``pairs`` (ascending IDs)."""
+    return (baskets.where(F.size("items") >= 3).select("items")
+            .mapInPandas(_triple_counter(pairs), TRIPLE_COUNTS)
+            .groupBy("ProductA", "ProductB", "ProductC")
+            .agg(F.sum("Baskets").cast("bigint").alias("Baskets")))
 
-    Each task tests its baskets against the candidates with a membership
-    matrix, ``_BLOCK`` baskets at a time, and emits one count per candidate.
-    Candidates are shipped with the task in chunks of ``chunk`` rows.
-    """
-    frames = []
-    for start in range(0, len(candidates), chunk):
-        part = candidates[start:start + chunk]
-        frames.append(baskets.select("items").mapInPandas(_triple_counter(part), TRIPLE_COUNTS))
-    if not frames:
-        spark = baskets.sparkSession
-        return spark.createDataFrame([], TRIPLE_COUNTS)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.groupBy("ProductA", "ProductB", "ProductC").agg(
-        F.sum("Baskets").cast("bigint").alias("Baskets"))
-
-
-def _triple_counter(candidates: np.ndarray):
-    universe = np.unique(candidates)
-    cand_idx = np.searchsorted(universe, candidates)
+
+def _triple_counter(pairs: np.ndarray):
+    universe = np.unique(pairs)
+    n = np.int64(len(universe))
+    linked = np.unique(np.searchsorted(universe, pairs) @ np.array([n, 1]))
+
+    def decoded(pending: list[np.ndarray]) -> pd.DataFrame:
+        codes, counts = np.unique(np.concatenate(pending), return_counts=True)
+        return pd.DataFrame({"ProductA": universe[codes // (n * n)], "ProductB": universe[codes // n % n],
+                             "ProductC": universe[codes % n], "Baskets": counts.astype(np.int64)})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(len(candidates), dtype=np.int64)
-        for pdf in batches:
-            arrays = [np.asarray(a, dtype=np.int64) for a in pdf["items"] if a is not None]
-            for start in range(0, len(arrays), _BLOCK):
-                block = arrays[start:start + _BLOCK]
-                member = np.zeros((len(block), len(universe)), dtype=bool)
-                for row, items in enumerate(block):
-                    hits = np.searchsorted(universe, items)
-                    ok = (hits < len(universe))
-                    ok[ok] = universe[hits[ok]] == items[ok]
-                    member[row, hits[ok]] = True
-                both = (member[:, cand_idx[:, 0]] & member[:, cand_idx[:, 1]]
-                        & member[:, cand_idx[:, 2]])
-                totals += both.sum(axis=0)
-        keep = totals > 0
-        yield pd.DataFrame({"ProductA": candidates[keep, 0], "ProductB": candidates[keep, 1],
-                            "ProductC": candidates[keep, 2], "Baskets": totals[keep]})
+        pending: list[np.ndarray] = []
+        size = 0
+        for pdf in batches if len(linked) else ():
+            for items in pdf["items"]:
+                items = np.intersect1d(items, universe, assume_unique=True)
+                if len(items) < 3:
+                    continue
+                own = np.searchsorted(universe, items)
+                first, second = np.triu_indices(len(own), 1)
+                codes = own[first] * n + own[second]
+                found = linked[np.minimum(np.searchsorted(linked, codes), len(linked) - 1)] == codes
+                near = np.zeros((len(own), len(own)), dtype=bool)
+                near[first[found], second[found]] = True
+                for a in np.flatnonzero(near.sum(1) >= 2):
+                    others = np.flatnonzero(near[a])
+                    b, c = np.nonzero(near[np.ix_(others, others)])
+                    pending.append((own[a] * n + own[others[b]]) * n + own[others[c]])
+                    size += len(b)
+                if size >= _FLUSH:
+                    yield decoded(pending)
+                    pending, size = [], 0
+        if size:
+            yield decoded(pending)
 
     return count

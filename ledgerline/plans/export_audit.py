@@ -28,9 +28,15 @@ def product_price_history(valid: DataFrame) -> DataFrame:
     """
     positions = unnest_linked_lists(valid, PRODUCT_LISTS,
                                     keep=("batch_id", "line_no", "received_at"))
-    grouped = positions.groupBy("ProductName", F.col("ProductUnitPrice").alias("PriceText")).agg(
-        F.min(_arrival()).alias("first"), F.max("received_at").alias("LastReceivedAt"),
-        F.countDistinct("batch_id").alias("Batches"), F.count(F.lit(1)).alias("Positions"))
+    # A row per batch first: its times are plain numbers, which a hash aggregate
+    # handles, so only these rows, not the positions, are sorted for the earliest.
+    batches = positions.groupBy(
+        "ProductName", F.col("ProductUnitPrice").alias("PriceText"), "batch_id").agg(
+        F.min("received_at").alias("received_at"), F.max("received_at").alias("_last"),
+        F.count(F.lit(1)).alias("_n"))
+    grouped = batches.groupBy("ProductName", "PriceText").agg(
+        F.min(_arrival()).alias("first"), F.max("_last").alias("LastReceivedAt"),
+        F.count(F.lit(1)).alias("Batches"), F.sum("_n").alias("Positions"))
     return grouped.select(
         "ProductName", "PriceText", F.col("PriceText").cast("decimal(18,2)").alias("Price"),
         F.col("first.received_at").alias("FirstReceivedAt"),

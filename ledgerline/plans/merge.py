@@ -30,9 +30,9 @@ from ledgerline.plans.normalize import (
 from ledgerline.plans.normalize import _VALID as _SQL_VALID
 from ledgerline.plans.normalize import _positions_sql as _sql_positions
 from ledgerline.functions.calendar import parse_compact_date
-from ledgerline.operators.validate import rejected_lines
+from ledgerline.operators.validate import accepted_lines, rejected_lines
 from ledgerline.session import checkpointed
-from ledgerline.schema import EXPORT_LINES, SHOP_SCHEMAS
+from ledgerline.schema import EXPORT_LINES, SHOP_SCHEMAS, primary_key
 from ledgerline.sources.export import LINE_KEY, dedup_export_lines
 from ledgerline.sources.tablestore import TableStore
 
@@ -67,16 +67,6 @@ def ensure_tables(out: TableStore, seed: dict[str, DataFrame] | None = None) ->
         out.commit(replace=missing, schemas={**SHOP_SCHEMAS, **BOOKKEEPING})
 
 
-def _max_ids(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
-    """The largest ID of several tables, fetched in one job (0 for an empty table)."""
-    parts = [df.select(F.lit(name).alias("t"), F.max(column).cast("bigint").alias("m"))
-             for name, (df, column) in frames.items()]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return {r["t"]: (r["m"] or 0) for r in union.collect()}
-
-
 def _add_members(new: DataFrame, order, id_column: str, start: int,
                  schema: T.StructType, empty: set[str] | None = None,
                  table: str | None = None) -> DataFrame:
@@ -98,27 +88,24 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     spark = export.sparkSession
     ensure_tables(out)
     cur = {name: out.read(name, schema) for name, schema in {**SHOP_SCHEMAS, **BOOKKEEPING}.items()}
-    # Only keys of the batches arriving now can collide: narrow the record
-    # of merged lines to them before the anti join.
-    arriving = export.select("batch_id").distinct()
-    merged = cur[MERGED_LINES].join(arriving, "batch_id", "left_semi")
+    # Only keys of the batches arriving now can collide: their range of IDs
+    # lets the scan of the record skip what earlier commits wrote.
+    low, high = export.agg(F.min("batch_id"), F.max("batch_id")).first()
+    merged = cur[MERGED_LINES].where(F.col("batch_id").between(F.lit(low), F.lit(high)))
     fresh = dedup_export_lines(export).join(merged, list(LINE_KEY), "left_anti")
     fresh = checkpointed(fresh)
     quarantine = rejected_lines(fresh)
-    valid = fresh.join(quarantine.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+    valid = accepted_lines(fresh)
 
     regions, countries = cur["shop_regions"], cur["shop_countries"]
     customers, categories = cur["shop_customers"], cur["shop_categories"]
-    products, orders = cur["shop_products"], cur["shop_order_details"]
+    products = cur["shop_products"]
 
     new_regions = (valid.select("Region").distinct()
                    .join(regions.select("Region"), "Region", "left_anti"))
-    top = _max_ids({"regions": (regions, "RegionID"), "countries": (countries, "CountryID"),
-                    "customers": (customers, "CustomerID"),
-                    "categories": (categories, "ProductCategoryID"),
-                    "products": (products, "ProductID"), "orders": (orders, "OrderID")})
+    top = out.highest({name: primary_key(name) for name in SHOP_SCHEMAS})
     empty: set[str] = set()
-    new_regions = _add_members(new_regions, ["Region"], "RegionID", top["regions"] + 1,
+    new_regions = _add_members(new_regions, ["Region"], "RegionID", top["shop_regions"] + 1,
                                SHOP_SCHEMAS["shop_regions"], empty, "shop_regions")
     region_lookup = build_lookup(regions.unionByName(new_regions), "Region", "Region", "RegionID")
 
@@ -126,7 +113,7 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
                                         "Region", "RegionID", "region")
     new_countries = (country_pairs.join(countries.select("Country"), "Country", "left_anti")
                      .groupBy("Country").agg(F.max("RegionID").alias("RegionID")))
-    new_countries = _add_members(new_countries, ["Country"], "CountryID", top["countries"] + 1,
+    new_countries = _add_members(new_countries, ["Country"], "CountryID", top["shop_countries"] + 1,
                                  SHOP_SCHEMAS["shop_countries"], empty, "shop_countries")
     country_lookup = build_lookup(countries.unionByName(new_countries), "Country", "Country",
                                   "CountryID")
@@ -138,7 +125,7 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
         "ProductCategory", ["ProductCategoryDescription"])
     new_categories = _add_members(new_categories,
                                   ["ProductCategory", "ProductCategoryDescription"],
-                                  "ProductCategoryID", top["categories"] + 1,
+                                  "ProductCategoryID", top["shop_categories"] + 1,
                                   SHOP_SCHEMAS["shop_categories"], empty, "shop_categories")
     category_lookup = build_lookup(categories.unionByName(new_categories), "ProductCategory",
                                    "ProductCategory", "ProductCategoryID")
@@ -151,7 +138,7 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     triples = kept.select("ProductName", "ProductUnitPrice", "ProductCategoryID").distinct()
     new_products = _add_members(triples,
                                 ["ProductName", "ProductUnitPrice", "ProductCategoryID"],
-                                "ProductID", top["products"] + 1, SHOP_SCHEMAS["shop_products"],
+                                "ProductID", top["shop_products"] + 1, SHOP_SCHEMAS["shop_products"],
                                 empty, "shop_products")
     product_lookup = build_lookup(products.unionByName(new_products), "ProductName",
                                   "ProductName", "ProductID")
@@ -164,17 +151,21 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     new_customers = _add_members(
         new_customers,
         [F.concat("FirstName", "LastName"), "FirstName", "Address", "City", "CountryID"],
-        "CustomerID", top["customers"] + 1, SHOP_SCHEMAS["shop_customers"], empty,
+        "CustomerID", top["shop_customers"] + 1, SHOP_SCHEMAS["shop_customers"], empty,
         "shop_customers")
     customer_lookup = build_lookup(customers.unionByName(new_customers), full_name(), "Name",
                                    "CustomerID")
 
-    lines = valid.select(*LINE_KEY, "Name", *FACT_LISTS)
-    counts = lines.select(*LINE_KEY, list_length(FACT_LISTS).alias("_n"))
+    counts = valid.select(*LINE_KEY, list_length(FACT_LISTS).alias("_n"))
     starts = ordered_offsets(counts, list(LINE_KEY), "_n", "_start").select(*LINE_KEY, "_start")
-    first_order_id = top["orders"] + 1
-    lines = resolve_foreign_key(lines, customer_lookup, "Name", "CustomerID", "customer name")
-    exploded = unnest_linked_lists(lines.join(starts, list(LINE_KEY)), FACT_LISTS,
+    first_order_id = top["shop_order_details"] + 1
+    # Names repeat heavily, so only narrow rows meet the lookup; the list texts
+    # join by line key.
+    owners = resolve_foreign_key(valid.select(*LINE_KEY, "Name"), customer_lookup, "Name",
+                                 "CustomerID", "customer name").drop("Name")
+    lines = valid.select(*LINE_KEY, *FACT_LISTS).join(owners.join(starts, list(LINE_KEY)),
+                                                      list(LINE_KEY))
+    exploded = unnest_linked_lists(lines, FACT_LISTS,
                                    keep=(*LINE_KEY, "CustomerID", "_start"))
     exploded = resolve_foreign_key(exploded, product_lookup, "ProductName", "ProductID", "product")
     added = exploded.select(

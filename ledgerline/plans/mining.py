@@ -10,21 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import line_amount
-from ledgerline.operators.baskets import basket_items, count_candidate_triples, count_pairs
+from ledgerline.operators.baskets import basket_items, count_linked_triples, count_pairs
 from ledgerline.operators.components import connected_components
 from ledgerline.plans.common import customer_places, priced_lines
 from ledgerline.session import checkpointed
 from ledgerline.sources.store import ShopStore
 
-# With at most this many distinct products, all of them are paired directly;
-# the pruning pass pays off only for larger catalogs.
-_SMALL_CATALOG = 2048
-
-# Candidate triples are shipped with the tasks (like a broadcast) up to this
-# many; beyond it they are counted with distributed joins instead.
-MAX_SHIPPED_CANDIDATES = 200_000
-
-
 def _rank_by_histogram(df: DataFrame, value: str, out: str) -> DataFrame:
     """Competition rank by descending ``value`` through a histogram of its distinct values.
 
@@ -37,42 +28,40 @@ def _rank_by_histogram(df: DataFrame, value: str, out: str) -> DataFrame:
     return df.join(ranks, value)
 
 
-def bought_together_pairs(store: ShopStore, top: int = 1000,
-                          small_catalog: int = _SMALL_CATALOG) -> DataFrame:
+def bought_together_pairs(store: ShopStore, top: int = 1000, seed_products: int = 512) -> DataFrame:
     """Product pairs by the number of baskets holding both; ranks 1..``top`` with ties.
 
-    A pair can sit in at most as many baskets as its rarer product.  For a
-    large catalog, pairs among the most-bought products give a lower bound
-    ``floor`` on the count at rank ``top``; only products in at least
-    ``floor`` baskets can reach the answer, so only they are paired over all
-    baskets.
+    A pair can sit in at most as many baskets as its rarer product.  Pairs
+    among the ``seed_products`` most-bought products give a lower bound on the
+    count at rank ``top``; only products in at least that many baskets can reach
+    the answer, so only they are paired over all baskets.  Any number of seed
+    products gives the same answer.
     """
     lines = store.order_lines()
     items = lines.select("CustomerID", "OrderDate", "ProductID").distinct()
     item_counts = checkpointed(items.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n")))
-    floor = 1
-    if item_counts.limit(small_catalog + 1).count() > small_catalog:
-        head = item_counts.orderBy(F.col("n").desc(), "ProductID").limit(512)
-        head_pairs = count_pairs(basket_items(lines, head))
-        floor_row = (head_pairs.orderBy(F.col("Baskets").desc()).limit(top)
-                     .agg(F.min("Baskets").alias("m"), F.count(F.lit(1)).alias("k")).first())
-        floor = floor_row["m"] if floor_row["k"] >= top else 1
+
+    def count_at_top(pairs: DataFrame) -> int:
+        last = (pairs.orderBy(F.col("Baskets").desc()).limit(top)
+                .agg(F.min("Baskets").alias("m"), F.count(F.lit(1)).alias("k")).first())
+        return last["m"] if last["k"] >= top else 1
+
+    head = item_counts.orderBy(F.col("n").desc(), "ProductID").limit(seed_products)
+    floor = count_at_top(count_pairs(basket_items(lines, head)))
     allowed = item_counts.where(F.col("n") >= floor)
-    pairs = count_pairs(basket_items(lines, allowed))
-    cutoff_row = (pairs.orderBy(F.col("Baskets").desc()).limit(top)
-                  .agg(F.min("Baskets").alias("m")).first())
-    cutoff = cutoff_row["m"] if cutoff_row["m"] is not None else 1
-    kept = pairs.where(F.col("Baskets") >= cutoff)
+    pairs = checkpointed(count_pairs(basket_items(lines, allowed)).where(F.col("Baskets") >= floor))
+    kept = pairs.where(F.col("Baskets") >= count_at_top(pairs))
     return _rank_by_histogram(kept, "Baskets", "PairRank").where(F.col("PairRank") <= top).select(
         "ProductA", "ProductB", "Baskets", "PairRank").orderBy("PairRank", "ProductA", "ProductB")
 
 
-def frequent_product_sets(store: ShopStore, min_support: float = 0.005,
-                          max_shipped_candidates: int | None = None) -> DataFrame:
+def frequent_product_sets(store: ShopStore, min_support: float = 0.005) -> DataFrame:
     """Sets of 1 to 3 products in at least ``min_support`` of all baskets (Apriori).
 
-    Items below support are dropped before pairing; triples are counted only
-    when all three of their pairs are frequent.
+    Items below support are dropped before pairing, and triples are formed only
+    where all three pairs are frequent.  The frequent pairs go to every task:
+    each is in ``min_support`` of the baskets, so there are at most the mean
+    number of pairs in a basket divided by ``min_support``, however many orders.
     """
     lines = store.order_lines()
     items = lines.select("CustomerID", "OrderDate", "ProductID").distinct()
@@ -81,26 +70,13 @@ def frequent_product_sets(store: ShopStore, min_support: float = 0.005,
         return store.order_details.sparkSession.createDataFrame(
             [], "Items array<bigint>, Size bigint, Baskets bigint, Support double")
     frequent = F.col("Baskets") * F.lit(1.0) >= F.lit(min_support * n_baskets)
-    singles = items.groupBy("ProductID").agg(F.count(F.lit(1)).cast("bigint").alias("Baskets")).where(
-        frequent)
-    pairs = checkpointed(count_pairs(basket_items(lines, singles)).where(frequent))
-    left = pairs.select(F.col("ProductA").alias("a"), F.col("ProductB").alias("b"))
-    right = pairs.select(F.col("ProductA").alias("a"), F.col("ProductB").alias("c"))
-    closing = pairs.select(F.col("ProductA").alias("b"), F.col("ProductB").alias("c"))
-    candidates_df = (left.join(right, "a").where(F.col("b") < F.col("c"))
-                     .join(closing, ["b", "c"], "left_semi"))
-    candidates_df = checkpointed(candidates_df)
-    triple_items = pairs.select(F.col("ProductA").alias("ProductID")).unionByName(
-        pairs.select(F.col("ProductB").alias("ProductID"))).distinct()
-    limit = MAX_SHIPPED_CANDIDATES if max_shipped_candidates is None else max_shipped_candidates
-    if candidates_df.limit(limit + 1).count() <= limit:
-        rows = candidates_df.select("a", "b", "c").collect()
-        candidates = np.array([[r["a"], r["b"], r["c"]] for r in rows],
-                              dtype=np.int64).reshape(-1, 3)
-        triples = count_candidate_triples(basket_items(lines, triple_items), candidates)
-    else:
-        triples = _count_triples_by_join(items, triple_items, candidates_df)
-    triples = triples.where(frequent)
+    singles = checkpointed(items.groupBy("ProductID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Baskets")).where(frequent))
+    baskets = checkpointed(basket_items(lines, singles))
+    pairs = checkpointed(count_pairs(baskets).where(frequent))
+    linked = np.array([tuple(pair) for pair in pairs.select("ProductA", "ProductB").collect()],
+                      dtype=np.int64).reshape(-1, 2)
+    triples = count_linked_triples(baskets, linked).where(frequent)
     out = (
         singles.select(F.array("ProductID").alias("Items"), "Baskets")
         .unionByName(pairs.select(F.array("ProductA", "ProductB").alias("Items"), "Baskets"))
@@ -113,20 +89,6 @@ def frequent_product_sets(store: ShopStore, min_support: float = 0.005,
     ).orderBy("Size", "Items")
 
 
-def _count_triples_by_join(items: DataFrame, allowed: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Baskets holding each candidate (a, b, c), by joins: no candidate list on the driver."""
-    members = items.join(allowed, "ProductID", "left_semi")
-    first = members.select("CustomerID", "OrderDate", F.col("ProductID").alias("a"))
-    second = members.select("CustomerID", "OrderDate", F.col("ProductID").alias("b"))
-    third = members.select("CustomerID", "OrderDate", F.col("ProductID").alias("c"))
-    hits = (first.join(candidates, "a")
-            .join(second, ["CustomerID", "OrderDate", "b"], "left_semi")
-            .join(third, ["CustomerID", "OrderDate", "c"], "left_semi"))
-    return hits.groupBy(F.col("a").alias("ProductA"), F.col("b").alias("ProductB"),
-                        F.col("c").alias("ProductC")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("Baskets"))
-
-
 def approx_distinct_customers_per_region(store: ShopStore, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per region (relative std. error ``rsd``)."""
     customers = priced_lines(store).select("CustomerID").distinct()

@@ -20,11 +20,12 @@ fails the job instead of dropping rows.  All numbering goes through
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import parse_compact_date
+from ledgerline.functions.calendar import parse_compact_date, utc_date
 from ledgerline.functions.text import full_name
 from ledgerline.operators.keys import build_lookup, resolve_foreign_key
 from ledgerline.operators.ordering import assign_ordered_ids, ordered_offsets
@@ -100,6 +101,14 @@ def lookup_customer(customers: DataFrame) -> DataFrame:
 
 # -- categories and products -----------------------------------------------------
 
+def _line_order() -> Column:
+    """(batch_id, line_no) as one number in the same order.
+
+    Hash aggregates can keep the minimum of a number; for that of a struct, Spark sorts all rows.
+    """
+    return F.col("batch_id").cast("decimal(19,0)") * F.lit(Decimal(10 ** 19)) + F.col("line_no")
+
+
 def _earliest_variants(positions: DataFrame, name: str, variant_cols: list[str]) -> DataFrame:
     """Per ``name``, the distinct variants seen on the earliest line that lists it.
 
@@ -107,8 +116,7 @@ def _earliest_variants(positions: DataFrame, name: str, variant_cols: list[str])
     popular names cost one row per task before the shuffle); the per-name
     window then runs over a handful of variants, not over all positions.
     """
-    first_line = F.struct(*[F.col(k) for k in LINE_KEY])
-    variants = positions.groupBy(name, *variant_cols).agg(F.min(first_line).alias("_first"))
+    variants = positions.groupBy(name, *variant_cols).agg(F.min(_line_order()).alias("_first"))
     earliest = F.min("_first").over(Window.partitionBy(name))
     return (variants.withColumn("_earliest", earliest)
             .where(F.col("_first") == F.col("_earliest")).drop("_first", "_earliest"))
@@ -258,11 +266,9 @@ def namesakes(valid: DataFrame, customers: DataFrame) -> DataFrame:
 def late_batches(valid: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Batches holding order positions dated more than ``late_after_days`` before arrival."""
     positions = unnest_linked_lists(valid, FACT_LISTS, keep=(*LINE_KEY, "received_at"))
-    arrival_day = F.date_from_unix_date(
-        F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
     dated = positions.select("batch_id", "received_at",
                              parse_compact_date("OrderDate").alias("OrderDate"),
-                             arrival_day.alias("_arrival"))
+                             utc_date("received_at").alias("_arrival"))
     late = (F.datediff("_arrival", "OrderDate") > late_after_days).cast("int")
     return (
         dated.groupBy("batch_id").agg(

@@ -21,8 +21,11 @@ import json
 import re
 import uuid
 from collections.abc import Mapping
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.session import checkpoint_dir
@@ -59,7 +62,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: dict[int, dict[str, list[str]]] = {}
+        self._cache: dict[int, dict] = {}
+        self._highest: dict[str, list] = {}
 
     # -- file system --------------------------------------------------------
     def _hadoop_path(self, path: str):
@@ -109,12 +113,15 @@ class TableStore:
 
     def manifest(self, version: int | None = None) -> dict[str, list[str]]:
         version = self.latest_version() if version is None else version
+        return {name: list(paths) for name, paths in self._contents(version)["tables"].items()}
+
+    def _contents(self, version: int | None) -> dict:
         if version is None:
-            return {}
+            return {"tables": {}}
         if version not in self._cache:
-            text = self._read_text(f"{self.root}/_log/{version:012d}.json")
-            self._cache[version] = json.loads(text)["tables"]
-        return {name: list(paths) for name, paths in self._cache[version].items()}
+            self._cache[version] = json.loads(
+                self._read_text(f"{self.root}/_log/{version:012d}.json"))
+        return self._cache[version]
 
     def tables(self) -> list[str]:
         return sorted(self.manifest())
@@ -127,6 +134,35 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
+    def highest(self, columns: Mapping[str, str]) -> dict[str, int]:
+        """The largest value of one bigint column per table, 0 without rows.
+
+        The next published version records the answer with the last data folder
+        it covers, so a later call reads only the folders added since.
+        """
+        version = self.latest_version()
+        folders, known = self.manifest(version), self._contents(version).get("highest", {})
+        top, unread = {}, []
+        for table, column in columns.items():
+            paths = folders.get(table, [])
+            value, through = known.get(f"{table}.{column}", (0, None))
+            covered = paths.index(through) + 1 if through in paths else 0
+            top[table] = value if covered else 0
+            if paths[covered:]:
+                unread.append(
+                    self.spark.read.schema(f"`{column}` bigint").parquet(*paths[covered:])
+                    .agg(F.max(column).alias("top")).select(F.lit(table).alias("table"), "top"))
+        for row in reduce(DataFrame.unionAll, unread).collect() if unread else ():
+            top[row["table"]] = max(top[row["table"]], row["top"] or 0)
+        self._highest.update({f"{table}.{column}": [top[table], folders[table][-1]]
+                              for table, column in columns.items() if folders.get(table)})
+        return top
+
+    def stored_bytes(self, table: str) -> int:
+        """Size of the data folders that the latest version lists for ``table``."""
+        paths = map(self._hadoop_path, self.manifest()[table])
+        return sum(self._fs(path).getContentSummary(path).getLength() for path in paths)
+
     # -- writing ------------------------------------------------------------
     def stage(self, tables: Mapping[str, DataFrame],
               schemas: Mapping[str, T.StructType] | None = None) -> dict[str, str]:
@@ -160,8 +196,9 @@ class TableStore:
             current[name] = [path]
         for name, path in appended.items():
             current[name] = current.get(name, []) + [path]
-        self._publish_text(f"{self.root}/_log/{version:012d}.json",
-                           json.dumps({"version": version, "tables": current}, sort_keys=True))
+        highest = {**self._contents(latest).get("highest", {}), **self._highest}
+        self._publish_text(f"{self.root}/_log/{version:012d}.json", json.dumps(
+            {"version": version, "tables": current, "highest": highest}, sort_keys=True))
         return version
 
     def commit(self, replace: Mapping[str, DataFrame] | None = None,
@@ -187,3 +224,16 @@ def append_rows(store: TableStore, name: str, df: DataFrame, schema: T.StructTyp
     """Append a batch of rows to a stored table atomically and read the whole table back."""
     store.commit(append={name: df}, schemas={name: schema})
     return store.read(name, schema)
+
+
+def compact_tables(store: TableStore, file_bytes: int = 256 << 20) -> int:
+    """Rewrite every table into files of about ``file_bytes``; return the version published.
+
+    All tables change over together and no row changes, repeated rows included.
+    Rows are not shuffled: each task joins neighbouring files.
+    """
+    replaced = {}
+    for name in store.tables():
+        files = max(1, ceil(store.stored_bytes(name) / file_bytes))
+        replaced.update(store.stage({name: store.read(name).coalesce(files)}))
+    return store.publish(replaced=replaced)

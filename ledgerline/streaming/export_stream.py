@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.calendar import parse_compact_date
+from ledgerline.functions.calendar import parse_compact_date, utc_date
 from ledgerline.functions.money import line_amount, round_money
 from ledgerline.operators.reshape import unnest_linked_lists
 from ledgerline.operators.validate import rejection_reason
@@ -35,6 +35,9 @@ from ledgerline.schema import EXPORT_LINES
 from ledgerline.sources.export import EXPORT_COLUMNS, LINE_KEY
 from ledgerline.sources.tablestore import TableStore
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 EPOCHS = "stream_epochs"
 SEEN_BATCHES = "stream_seen_batches"
 _EPOCHS_SCHEMA = T.StructType([T.StructField("epoch", T.LongType())])
@@ -50,7 +53,15 @@ def read_landed_export(spark: SparkSession, landing: str, files_per_trigger: int
 
 
 def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
+    # Seen line keys are kept for ever, so the state must not have to fit in memory.
+    # A restarted query keeps the provider that its checkpoint names.
+    conf = SparkSession.active().conf
+    before = conf.get(_STATE_PROVIDER)
+    conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        conf.set(_STATE_PROVIDER, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -58,15 +69,13 @@ def _run(writer) -> None:
 
 def _fact_positions_with_price(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Order positions cut as in the fact, with the price item at the same position (or null)."""
-    exploded = unnest_linked_lists(lines, FACT_LISTS, keep=(*keep, "ProductUnitPrice"))
-    prices = F.split(F.col("ProductUnitPrice"), ";", -1)
-    price = F.when(F.col("Position") <= F.size(prices),
-                   F.element_at(prices, F.col("Position").cast("int")))
+    exploded = unnest_linked_lists(lines, (*FACT_LISTS, "ProductUnitPrice"), cut_columns=FACT_LISTS,
+                                   keep=keep)
     return exploded.select(
         *keep, "Position", "ProductName",
         parse_compact_date("OrderDate").alias("OrderDate"),
         F.col("QuantityOrderded").cast("bigint").alias("QuantityOrdered"),
-        price.cast("decimal(18,2)").alias("Price"),
+        F.col("ProductUnitPrice").cast("decimal(18,2)").alias("Price"),
     )
 
 
@@ -211,6 +220,10 @@ def stream_hourly_arrivals(stream: DataFrame, store: TableStore, checkpoint: str
 DAILY_SCHEMA = T.StructType([
     T.StructField("Region", T.StringType()), T.StructField("OrderDate", T.DateType()),
     T.StructField("Lines", T.LongType()), T.StructField("Exact", T.DecimalType(38, 2))])
+BATCH_CUTOFFS = "batch_cutoffs"
+_BATCH_CUTOFFS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("Cutoff", T.DateType())])
 LATE_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("DroppedPositions", T.LongType())])
 DAILY_LISTS = ("ProductName", "ProductUnitPrice", "QuantityOrderded", "OrderDate")
@@ -220,14 +233,14 @@ def stream_daily_region_sales(stream: DataFrame, store: TableStore, checkpoint:
                               allowed_lateness_days: int = 35) -> DataFrame:
     """Daily revenue per region at quoted prices, dropping positions that arrive too late.
 
-    When a batch is processed, the cut-off is the UTC date of the latest
-    arrival among batches processed before it, minus the allowed lateness;
-    positions dated before it are dropped and counted per batch in the side
+    A batch's cut-off is set when it is first seen, also for lines that later
+    triggers bring: the UTC date of the latest arrival among batches processed
+    before it, minus the allowed lateness; positions dated before it are dropped and counted per batch in the side
     table ``late_positions``.  Spark's watermark compares one column with its
     own maximum, while this rule compares order dates with arrival times, so
     the latest arrival is carried between micro-batches in the store.
     """
-    _ensure(store, {EPOCHS: _EPOCHS_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
+    _ensure(store, {EPOCHS: _EPOCHS_SCHEMA, BATCH_CUTOFFS: _BATCH_CUTOFFS_SCHEMA,
                     "daily_partials": DAILY_SCHEMA, "late_positions": LATE_SCHEMA})
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -235,18 +248,19 @@ def stream_daily_region_sales(stream: DataFrame, store: TableStore, checkpoint:
             return
         consumed = checkpointed(batch)
         fresh = consumed.where(rejection_reason().isNull())
-        before = store.read(SEEN_BATCHES, _SEEN_BATCHES_SCHEMA).select(
-            F.max("received_at")).first()[0]
-        arrivals = consumed.select("batch_id", "received_at").distinct()
+        seen = store.read(BATCH_CUTOFFS, _BATCH_CUTOFFS_SCHEMA)
+        before = seen.select(F.max("received_at")).first()[0]
+        arrivals = consumed.select("batch_id", "received_at").distinct().join(
+            seen, "batch_id", "left_anti")
         earlier = Window.orderBy("received_at", "batch_id").rowsBetween(
             Window.unboundedPreceding, -1)
         # One row per batch of this micro-batch: a few rows per trigger.
         prior = F.max("received_at").over(earlier)
         if before is not None:
             prior = F.greatest(F.coalesce(prior, F.lit(before)), F.lit(before))
-        cutoffs = arrivals.select("batch_id", F.date_sub(F.date_from_unix_date(
-            F.floor(F.unix_seconds(prior) / 86400).cast("int")), allowed_lateness_days)
-            .alias("_cutoff"))
+        arrivals = arrivals.select("batch_id", "received_at", F.date_sub(
+            utc_date(prior), allowed_lateness_days).alias("Cutoff"))
+        cutoffs = arrivals.unionByName(seen).select("batch_id", F.col("Cutoff").alias("_cutoff"))
         positions = unnest_linked_lists(fresh, DAILY_LISTS, keep=("batch_id", "Region"))
         positions = positions.join(cutoffs, "batch_id").select(
             "batch_id", "Region", parse_compact_date("OrderDate").alias("OrderDate"),
@@ -260,9 +274,9 @@ def stream_daily_region_sales(stream: DataFrame, store: TableStore, checkpoint:
         late = positions.where("late").groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("DroppedPositions"))
         store.commit(append={EPOCHS: _epoch_row(store, epoch),
-                             SEEN_BATCHES: arrivals, "daily_partials": kept,
+                             BATCH_CUTOFFS: arrivals, "daily_partials": kept,
                              "late_positions": late},
-                     schemas={EPOCHS: _EPOCHS_SCHEMA, SEEN_BATCHES: _SEEN_BATCHES_SCHEMA,
+                     schemas={EPOCHS: _EPOCHS_SCHEMA, BATCH_CUTOFFS: _BATCH_CUTOFFS_SCHEMA,
                               "daily_partials": DAILY_SCHEMA, "late_positions": LATE_SCHEMA})
 
     distinct = stream.dropDuplicates(list(LINE_KEY))
@@ -279,7 +293,7 @@ def stream_merge(stream: DataFrame, store: TableStore, checkpoint: str) -> None:
 
     def process(batch: DataFrame, epoch: int) -> None:
         # The merge skips lines it has already recorded, so a replay adds nothing.
-        merge.merge_lines(batch, store)
+        merge.merge_lines(checkpointed(batch), store)
 
     distinct = stream.dropDuplicates(list(LINE_KEY))
     _run(distinct.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))

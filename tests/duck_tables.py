@@ -6,7 +6,7 @@ import duckdb
 
 SHOP_AND_EXPORT = (
     "shop_regions", "shop_countries", "shop_customers", "shop_categories", "shop_products",
-    "shop_order_details", "export_lines",
+    "shop_order_details", "export_lines", "export_landings", "address_reviews",
 )
 
 

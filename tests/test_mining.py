@@ -48,14 +48,14 @@ def baskets_of(details):
     return baskets
 
 
-@pytest.mark.parametrize("small_catalog", [2048, 0])
-def test_pairs_match_brute_force(shop, small_catalog):
+@pytest.mark.parametrize("seed_products", [512, 12, 1])
+def test_pairs_match_brute_force(shop, seed_products):
     store, details = shop
     counts = Counter()
     for items in baskets_of(details).values():
         counts.update(itertools.combinations(sorted(items), 2))
     top = 50
-    got = mining.bought_together_pairs(store, top=top, small_catalog=small_catalog).collect()
+    got = mining.bought_together_pairs(store, top=top, seed_products=seed_products).collect()
     ordered = sorted(counts.values(), reverse=True)
     cutoff = ordered[top - 1]
     expected = {pair: n for pair, n in counts.items() if n >= cutoff}
@@ -64,19 +64,18 @@ def test_pairs_match_brute_force(shop, small_catalog):
         assert r["PairRank"] == 1 + sum(1 for n in counts.values() if n > r["Baskets"])
 
 
-@pytest.mark.parametrize("shipped", [None, 0])
-def test_frequent_sets_match_brute_force(shop, shipped):
+@pytest.mark.parametrize("support", [0.05, 0.2, 0.9])
+def test_frequent_sets_match_brute_force(shop, support):
     store, details = shop
     baskets = list(baskets_of(details).values())
-    need = 0.05 * len(baskets)
+    need = support * len(baskets)
     expected = {}
     for size in (1, 2, 3):
         c = Counter()
         for items in baskets:
             c.update(itertools.combinations(sorted(items), size))
         expected.update({k: v for k, v in c.items() if v >= need})
-    got = mining.frequent_product_sets(store, min_support=0.05,
-                                       max_shipped_candidates=shipped).collect()
+    got = mining.frequent_product_sets(store, min_support=support).collect()
     assert {tuple(r["Items"]): r["Baskets"] for r in got} == expected
 
 

@@ -56,3 +56,11 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_top_k_per_quarter_is_limited_before_the_exchange(spark, data_dir):
     plan = physical_plan(jobs.top_customers_per_quarter(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_dimensions_are_built_without_sorting_positions(spark, data_dir):
+    from ledgerline.plans import normalize
+    positions = normalize.product_positions(jobs._export(spark, f"{data_dir}/sf0.001"))
+    kept = normalize._earliest_variants(positions, "ProductName", ["ProductUnitPrice", "ProductCategory"])
+    plan = physical_plan(kept)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
