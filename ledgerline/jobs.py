@@ -22,6 +22,7 @@ from ledgerline.schema import CUSTOMERS, LIST_FIELDS, ORDER_DETAILS
 from ledgerline.sources import export as export_source
 from ledgerline.sources import tablestore
 from ledgerline.sources.export import read_export_table
+from ledgerline.sources.export_files import read_export_files
 from ledgerline.sources.store import ShopStore, read_shop_table
 from ledgerline.sources.tablestore import TableStore, scratch_folder
 
@@ -349,6 +350,12 @@ def normalize_export(spark: SparkSession, folder: str, output: str | None = None
     return load.normalize_export(_export(spark, folder), out).order_details.orderBy("OrderID")
 
 
+def load_text_export(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load tab-separated export files into six checked tables in the store at ``output``."""
+    lines = read_export_files(spark, path)
+    return load.normalize_export(lines, TableStore(spark, output)).order_details.orderBy("OrderID")
+
+
 def export_sales_by_region(spark: SparkSession, folder: str, output: str | None = None
                            ) -> DataFrame:
     """Normalize the export, then revenue per region."""
