@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.ordering import assign_ordered_ids
 from ledgerline.session import checkpoint_dir
 
-SLICE_ROWS = 20_000
+SLICE_ROWS = 2_000
 
 
 def _measured(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
