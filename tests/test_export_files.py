@@ -33,7 +33,7 @@ def test_files_of_two_batches_with_broken_lines(spark):
     second[1] = f"  {second[1]} \r"  # white space at both ends
     second.insert(2, "   ")  # blank
     second.insert(3, "too\tshort")
-    second.append(second[1] + "\textra")
+    second.append(second[-1] + "\textra")
     folder = land({"batch_id=20/a.txt": second, "batch_id=3/b.txt": lines_of(HANDMADE[:2])})
     found = read_export_files(spark, folder).orderBy("batch_id", "line_no").collect()
     assert [(r["batch_id"], r["line_no"]) for r in found] == [(3, 1), (3, 2), (20, 1), (20, 2), (20, 3), (20, 4)]
