@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
 from ledgerline.plans import (
-    analytics, export_audit, feed_audit, flat_sales, load, merge, mining, models, normalize, reports, store_jobs,
+    analytics, export_audit, feed_audit, flat_sales, load, merge, mining, models, normalize, reload_audit,
+    reports, store_jobs,
 )
 from ledgerline.plans.common import default_customer_name
 from ledgerline.session import checkpointed
@@ -350,6 +351,21 @@ def normalize_export(spark: SparkSession, folder: str, output: str | None = None
     return load.normalize_export(_export(spark, folder), out).order_details.orderBy("OrderID")
 
 
+def reload_diff(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What loading the export anew would change in the stored tables, which stay as they are."""
+    new = load.normalize_export(_export(spark, folder), _output_store(spark, "reload-diff", output))
+    return reload_audit.reload_diff(_store(spark, folder), new).orderBy("TableName", "OldID", "NewID")
+
+
+def withdraw_export_batch(spark: SparkSession, folder: str, batch_id: int | None = None,
+                          output: str | None = None) -> DataFrame:
+    """Load the export, take one batch back, and list the order lines that remain."""
+    out = _output_store(spark, "withdraw-batch", output)
+    load.normalize_export(_export(spark, folder), out)
+    return flat_sales.flat_sales(load.withdraw_batch(out, batch_id)).select(
+        "OrderID", "Name", "ProductName", "ProductUnitPrice", "OrderDate", "QuantityOrdered").orderBy("OrderID")
+
+
 def load_text_export(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Load tab-separated export files into six checked tables in the store at ``output``."""
     lines = read_export_files(spark, path)

@@ -172,18 +172,19 @@ def order_positions(valid: DataFrame) -> DataFrame:
     )
 
 
-def fact_order_detail(valid: DataFrame, customer_lookup: DataFrame,
-                      product_lookup: DataFrame) -> DataFrame:
+def fact_order_detail(valid: DataFrame, customer_lookup: DataFrame, product_lookup: DataFrame,
+                      numbered: DataFrame | None = None) -> DataFrame:
     """The order-line fact with OrderID in (batch_id, line_no, position) order.
 
     Each line's first OrderID comes from a running count of positions over
     the narrow (batch_id, line_no, count) table, so the exploded positions
     are never range-sorted; the customer is resolved once per line on narrow
-    rows, before exploding.
+    rows, before exploding.  ``numbered`` (default: ``valid``) holds the lines
+    that take part in the numbering, so lines taken back later leave gaps.
     """
-    keys = valid.select(*LINE_KEY, "Name", list_length(FACT_LISTS).alias("_n"))
-    starts = ordered_offsets(keys.select(*LINE_KEY, "_n"), list(LINE_KEY), "_n", "_start")
-    owners = resolve_foreign_key(keys.select(*LINE_KEY, "Name"), customer_lookup, "Name",
+    counts = (valid if numbered is None else numbered).select(*LINE_KEY, list_length(FACT_LISTS).alias("_n"))
+    starts = ordered_offsets(counts, list(LINE_KEY), "_n", "_start")
+    owners = resolve_foreign_key(valid.select(*LINE_KEY, "Name"), customer_lookup, "Name",
                                  "CustomerID", "customer name")
     line_ids = owners.join(starts.select(*LINE_KEY, "_start"), list(LINE_KEY)).select(
         *LINE_KEY, "CustomerID", "_start")
@@ -219,14 +220,17 @@ class NormalizedExport:
         }
 
 
-def normalize(valid: DataFrame) -> NormalizedExport:
-    """Build all six tables from valid, distinct export lines (lazy apart from numbering)."""
+def normalize(valid: DataFrame, numbered: DataFrame | None = None) -> NormalizedExport:
+    """Build all six tables from valid, distinct export lines (lazy apart from numbering).
+
+    For ``numbered`` see ``fact_order_detail``.
+    """
     regions = dim_region(valid)
     countries = dim_country(valid, lookup_region(regions))
     customers = dim_customer(valid, lookup_country(countries))
     categories = dim_product_category(valid)
     products = dim_product(valid, lookup_product_category(categories))
-    facts = fact_order_detail(valid, lookup_customer(customers), lookup_product(products))
+    facts = fact_order_detail(valid, lookup_customer(customers), lookup_product(products), numbered)
     return NormalizedExport(regions, countries, customers, categories, products,
                             _conform(facts, ORDER_DETAILS))
 
@@ -361,9 +365,10 @@ facts AS (SELECT row_number() OVER (ORDER BY fp.batch_id, fp.line_no, fp.Positio
     CAST(fp.QuantityOrderded AS BIGINT) AS QuantityOrdered
   FROM fp JOIN customer_lookup c ON fp.Name = c.Name
   JOIN product_lookup p ON fp.ProductName = p.ProductName)"""
-_ALL = (f"{_VALID}, {_REGIONS}, {_COUNTRIES}, {_COUNTRY_LOOKUP}, {_CUSTOMERS}, "
-        f"{_CUSTOMER_LOOKUP}, {_CATEGORIES}, {_CATEGORY_LOOKUP}, {_PRODUCTS}, "
-        f"{_PRODUCT_LOOKUP}, {_FACT}")
+_TABLES = (f"{_REGIONS}, {_COUNTRIES}, {_COUNTRY_LOOKUP}, {_CUSTOMERS}, "
+           f"{_CUSTOMER_LOOKUP}, {_CATEGORIES}, {_CATEGORY_LOOKUP}, {_PRODUCTS}, "
+           f"{_PRODUCT_LOOKUP}, {_FACT}")
+_ALL = f"{_VALID}, {_TABLES}"
 
 DEDUP_EXPORT_LINES_SQL = f"WITH {_DISTINCT} SELECT * FROM d ORDER BY batch_id, line_no"
 READ_WIDE_EXPORT_SQL = f"""WITH {_DISTINCT}
@@ -420,3 +425,48 @@ SELECT batch_id, max(received_at) AS received_at,
 FROM x GROUP BY batch_id
 HAVING sum(CASE WHEN datediff('day', OrderDate, arrival) > 30 THEN 1 ELSE 0 END) > 0
 ORDER BY batch_id"""
+# Without the lowest batch that has a valid line; the others' order lines keep their numbers.
+WITHDRAW_EXPORT_BATCH_SQL = f"""WITH {_DISTINCT}, loaded AS (SELECT * FROM d WHERE ({_REASON}) IS NULL),
+gone AS (SELECT * FROM loaded WHERE batch_id = (SELECT min(batch_id) FROM loaded)),
+v AS (SELECT * FROM loaded WHERE batch_id NOT IN (SELECT batch_id FROM gone)), {_TABLES}
+SELECT CAST(f.OrderID + (SELECT sum(least(len(string_split(ProductName, ';')),
+         len(string_split(QuantityOrderded, ';')), len(string_split(OrderDate, ';')))) FROM gone)
+         AS BIGINT) AS OrderID,
+       c.FirstName || ' ' || c.LastName AS Name, p.ProductName, p.ProductUnitPrice, f.OrderDate,
+       f.QuantityOrdered
+FROM facts f JOIN customers c ON f.CustomerID = c.CustomerID JOIN products p ON f.ProductID = p.ProductID
+ORDER BY 1"""
+
+_NAMED_TABLES = [
+    ("shop_regions", "RegionID", "Region", "{regions} t"),
+    ("shop_countries", "CountryID", "(Country, r.Region)",
+     "{countries} t LEFT JOIN {regions} r ON t.RegionID = r.RegionID"),
+    ("shop_customers", "CustomerID", "(FirstName, LastName, Address, City, n.Country)",
+     "{customers} t LEFT JOIN {countries} n ON t.CountryID = n.CountryID"),
+    ("shop_categories", "ProductCategoryID", "(ProductCategory, ProductCategoryDescription)",
+     "{categories} t"),
+    ("shop_products", "ProductID", "(ProductName, ProductUnitPrice, g.ProductCategory)",
+     "{products} t LEFT JOIN {categories} g ON t.ProductCategoryID = g.ProductCategoryID"),
+    ("shop_order_details", "OrderID",
+     "(c.FirstName || ' ' || c.LastName, p.ProductName, OrderDate, QuantityOrdered)",
+     "{facts} t LEFT JOIN {customers} c ON t.CustomerID = c.CustomerID "
+     "LEFT JOIN {products} p ON t.ProductID = p.ProductID"),
+]
+_BUILT = {name: name for name in ("regions", "countries", "customers", "categories", "products", "facts")}
+_STORED = {name: f"shop_{name}" for name in _BUILT} | {
+    "facts": "(SELECT DISTINCT * FROM shop_order_details)"}
+
+
+def _differences_sql(table: str, key: str, values: str, source: str) -> str:
+    old, new = (f"SELECT t.{key} AS id, CAST({values} AS VARCHAR) AS vals FROM {source.format(**names)}"
+                for names in (_STORED, _BUILT))
+    place = "*, row_number() OVER (PARTITION BY vals ORDER BY id) AS place"
+    return f"""SELECT '{table}' AS TableName, CASE WHEN o.id IS NULL THEN 'added'
+         WHEN n.id IS NULL THEN 'removed' ELSE 'renumbered' END AS Change, o.id AS OldID, n.id AS NewID
+FROM (SELECT {place} FROM (({old}) EXCEPT ({new}))) o
+FULL JOIN (SELECT {place} FROM (({new}) EXCEPT ({old}))) n
+  ON o.vals IS NOT DISTINCT FROM n.vals AND o.place = n.place"""
+
+
+RELOAD_DIFF_SQL = (f"WITH {_ALL} " + " UNION ALL ".join(_differences_sql(*t) for t in _NAMED_TABLES)
+                   + " ORDER BY TableName, OldID NULLS FIRST, NewID NULLS FIRST")
