@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 from helpers import HANDMADE, export_frame
+from ledgerline.schema import LIST_FIELDS
 from ledgerline.sources.tablestore import TableStore
 from ledgerline.streaming import export_stream
 
@@ -46,3 +47,21 @@ def test_restart_with_late_copy(spark):
     assert [(r["WindowStart"].hour, r["Batches"], r["Lines"], r["Positions"])
             for r in hourly.collect()] == [(9, 1, 2, 5), (11, 1, 2, 3)]
     assert lines.count() == 4
+
+
+def test_batch_in_two_triggers_and_a_very_long_line(spark):
+    work = tempfile.mkdtemp(prefix="ledgerline-stream-")
+    # Made up: the second half of the batch holds orders from long before its arrival.
+    recent = dict(HANDMADE[3], OrderDate="20210228;20210228")
+    items = 2000
+    old = dict(HANDMADE[2], **{field: ";".join([HANDMADE[2][field]] * items) for field in LIST_FIELDS})
+    for name, line, line_no in (("a", recent, 1), ("b", old, 2)):
+        land(export_frame(spark, [dict(line, line_no=line_no)], received_at=FIRST), f"{work}/landing", name)
+        stream = export_stream.read_landed_export(spark, f"{work}/landing/*")
+        daily = export_stream.stream_daily_region_sales(
+            stream, TableStore(spark, f"{work}/daily"), f"{work}/ck1")
+    assert daily.count() == 2
+    stream = export_stream.read_landed_export(spark, f"{work}/landing/*")
+    totals = export_stream.stream_customer_totals(stream, f"{work}/totals", f"{work}/ck2")
+    assert {r["Name"]: (r["Positions"], r["QuotedTotal"]) for r in totals.collect()} == {
+        "Bo Lund": (2, 10.0), "Liam O'Neil": (items, 2.5 * items)}
