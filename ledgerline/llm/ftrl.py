@@ -27,6 +27,22 @@ def bounded_sample(rows: DataFrame, key: Column, about: int) -> DataFrame:
     return rows.where(part < int(SAMPLE_PARTS * about / found))
 
 
+def sample_of_each(rows: DataFrame, key: Column, label: str, about: int, least: int) -> DataFrame:
+    """About ``about`` rows, and of each label at least about ``least``, or all where there are fewer.
+
+    A row's hash decides, as in ``bounded_sample``.  Labels are not null.
+    """
+    counts = rows.groupBy(label).count().toPandas()
+    found = int(counts["count"].sum())
+    if found <= about:
+        return rows
+    shares = rows.sparkSession.createDataFrame(
+        [(name, max(about / found, least / n) if n > least else 1.0)
+         for name, n in counts.itertuples(index=False, name=None)], f"{label} string, _share double")
+    part = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(SAMPLE_PARTS))
+    return rows.join(F.broadcast(shares), label).where(part < F.col("_share") * SAMPLE_PARTS).drop("_share")
+
+
 def _squash(raw: np.ndarray) -> np.ndarray:
     if len(raw) == 1:
         return 1 / (1 + np.exp(-np.clip(raw, -35, 35)))

@@ -4,8 +4,9 @@ Letters are folded to lower case and everything else to a space; the features
 are hashed character bigrams and trigrams, weighted by their share of the text
 and their inverse document frequency.  The model is fitted with
 follow-the-regularised-leader and elastic-net penalties on a bounded sample
-of labelled texts, a fifth of which is held back to calibrate the scores'
-temperature.  Scoring a text is a sum of table lookups over all of it.
+of labelled texts in which every language has its share, a fifth of which is
+held back to calibrate the scores' temperature.  Document frequencies are
+counted over all labelled texts.  Scoring a text is a sum of table lookups over all of it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ledgerline.llm.text_arrays import byte_runs, code_points, fold_letters, sum
 BUCKETS = 1 << 15
 FEATURES = 2 * BUCKETS
 TRAINING_TEXTS = 4000
+LEAST_TEXTS = 50
 SCALE = 30.0
 UNDETERMINED = "und"
 
@@ -76,18 +78,44 @@ def _counted(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "label string, features binary, shares binary")
 
 
+def _document_frequencies(texts: DataFrame) -> np.ndarray:
+    """In how many texts each feature occurs; the last number is that of texts with any."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(FEATURES + 1, np.int64)
+        seen = np.zeros(FEATURES + 1, bool)
+        for batch in batches:
+            for _, _, data, bounds in byte_runs(batch.column(0)):
+                two, three, bounds = _features(data, bounds)
+                for low, high in zip(bounds[:-1], bounds[1:]):
+                    seen[two[low:high]] = seen[three[low:high]] = True
+                    seen[FEATURES] = seen[:FEATURES].any()
+                    at = np.flatnonzero(seen)
+                    known[at] += 1
+                    seen[at] = False
+        at = np.flatnonzero(known)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(known[at])], ["feature", "texts"])
+
+    found = texts.mapInArrow(counted, "feature bigint, texts bigint") \
+        .groupBy("feature").agg(F.sum("texts").alias("texts")).toPandas()
+    known = np.zeros(FEATURES + 1, np.int64)
+    known[found["feature"].to_numpy(np.int64)] = found["texts"]
+    return known
+
+
 def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        label_column: str = "lang", training_texts: int = TRAINING_TEXTS
                        ) -> LanguageModel:
     """Learn from about ``training_texts`` labelled texts, chosen by a hash of their id.
 
-    Rows with a null text or label are left out.  Without rows the model has
-    no languages and predicts nothing.
+    A language that would have fewer than about ``LEAST_TEXTS`` among them gets
+    that many on top, or all it has.  Rows with a null text or label are left
+    out.  Without rows the model has no languages and predicts nothing.
     """
-    usable = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull())
-    sample = ftrl.bounded_sample(usable, F.col(id_column), training_texts)
-    rows = _counted(sample.select(F.col(label_column).cast("string").alias("label"),
-                                  F.col(text_column).alias("text"))).toPandas()
+    usable = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("string").alias("label"),
+        F.col(text_column).alias("text"))
+    sample = ftrl.sample_of_each(usable, F.col("id"), "label", training_texts, LEAST_TEXTS)
+    rows = _counted(sample.select("label", "text")).toPandas()
     rows = rows[rows["features"].map(len) > 0]
     rows = rows.assign(features=[np.frombuffer(at, np.int32) for at in rows["features"]],
                        shares=[np.frombuffer(share, np.float32) for share in rows["shares"]])
@@ -95,13 +123,14 @@ def fit_language_model(labelled: DataFrame, id_column: str = "doc_id", text_colu
     if not languages:
         return LanguageModel([], np.zeros((FEATURES + 1, 0), np.float32), np.zeros(0), 1.0)
     rows = rows.iloc[np.lexsort((rows["shares"].map(sum), rows["features"].map(len), rows["label"]))]
-    known = np.bincount(np.concatenate(rows["features"].to_list()), minlength=FEATURES)
-    rarity = np.log((1 + len(rows)) / (1 + known)) + 1
+    known = _document_frequencies(usable.select("text"))
+    rarity = np.log((1 + known[FEATURES]) / (1 + known[:FEATURES])) + 1
     labels = [languages.index(label) for label in rows["label"]]
     texts = [(at, share * rarity[at] * SCALE, label)
              for at, share, label in zip(rows["features"], rows["shares"], labels)]
-    held = [i for i in range(len(texts)) if i % 5 == 4]
-    fitted = [row for i, row in enumerate(texts) if i % 5 != 4]
+    places = rows.groupby("label").cumcount().to_list()
+    held = [i for i, place in enumerate(places) if place % 5 == 4]
+    fitted = [row for row, place in zip(texts, places) if place % 5 != 4]
     weights = ftrl.fit(fitted, FEATURES, max(3, len(languages)))[:, :len(languages)]
     raw = np.array([values @ weights[at] + weights[-1] for at, values, _ in (texts[i] for i in held)])
     heat = ftrl.temperature(raw, np.array([labels[i] for i in held]))
