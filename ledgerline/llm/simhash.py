@@ -62,17 +62,18 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 def with_fingerprints(docs: DataFrame, id_column: str, text_column: str,
                       shingle: int = 3) -> DataFrame:
-    """(id, fingerprint) of every row; only these two columns leave the tasks."""
+    """(id, mark, fingerprint) of every row; ``mark`` is a hash of its text, which stays in the tasks."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(text.as_buffer().to_pybytes() if text.is_valid else None, shingle)
                       for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints, pa.int64())], ["id", "fingerprint"])
+                [batch.column(0), batch.column(2), pa.array(prints, pa.int64())], ["id", "mark", "fingerprint"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    return narrow.mapInArrow(hashed, f"id {kind}, fingerprint bigint")
+    narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"),
+                         F.xxhash64(text_column).alias("mark"))
+    return narrow.mapInArrow(hashed, f"id {kind}, mark bigint, fingerprint bigint")
 
 
 def _half(prints: np.ndarray, shift: int) -> np.ndarray:
@@ -201,6 +202,22 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return shards.groupBy("shard").applyInPandas(linked, "node bigint, key bigint")
 
 
+def _grouped_rows(docs: DataFrame, id_column: str, text_column: str, shingle: int,
+                  max_distance: int) -> DataFrame:
+    """(id, mark, fingerprint, component, component_id) of every row; a group alone has its ``component``."""
+    checkpoint_dir(docs.sparkSession)
+    rows = with_fingerprints(docs, id_column, text_column, shingle).checkpoint()
+    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("least")).checkpoint()
+    groups = connected_components(fingerprint_links(prints, max_distance))
+    grouped = prints.join(groups, F.col("fingerprint") == F.col("node"))
+    least = grouped.groupBy("component").agg(F.min("least").alias("group_least"))
+    moved = grouped.join(least, "component").select("fingerprint", "component", "group_least")
+    labels = prints.join(moved, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"),
+        F.coalesce("group_least", "least").alias("component_id"))
+    return rows.join(labels, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """(id, fingerprint, component_id) of every row of ``docs``.
@@ -211,16 +228,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     a null id take part; a group with no other ids has a null component_id.
     Repeated rows stay, each with the same result.  Other columns are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
-    rows = with_fingerprints(docs, id_column, text_column, shingle).checkpoint()
-    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("least")).checkpoint()
-    groups = connected_components(fingerprint_links(prints, max_distance))
-    grouped = prints.join(groups, F.col("fingerprint") == F.col("node"))
-    least = grouped.groupBy("component").agg(F.min("least").alias("group_least"))
-    moved = grouped.join(least, "component").select("fingerprint", "group_least")
-    labels = prints.join(moved, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_least", "least").alias("component_id"))
-    return rows.join(labels, "fingerprint").select(
+    return _grouped_rows(docs, id_column, text_column, shingle, max_distance).select(
         F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
@@ -228,10 +236,12 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column:
                        shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    All columns stay.  Of rows that repeat an id one stays.  Rows with a null
-    id cannot be told apart, so all of them stay.
+    All columns stay.  Different texts that share an id are documents of their
+    own.  Rows with a null id cannot be told apart, so all of them stay.
     """
-    groups = near_duplicate_groups(docs, id_column, text_column, shingle, max_distance)
-    first = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    named = docs.join(first, id_column, "left_semi").dropDuplicates([id_column])
+    rows = _grouped_rows(docs, id_column, text_column, shingle, max_distance).where(F.col("id").isNotNull())
+    first = rows.groupBy("component").agg(F.min(F.struct("id", "mark")).alias("first")).select(
+        F.col("first.id").alias(id_column), F.col("first.mark").alias("_mark"))
+    named = docs.withColumn("_mark", F.xxhash64(text_column)).join(first, [id_column, "_mark"], "left_semi") \
+        .dropDuplicates([id_column, "_mark"]).drop("_mark")
     return named.unionByName(docs.where(F.col(id_column).isNull()))
