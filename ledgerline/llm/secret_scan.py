@@ -88,16 +88,18 @@ def _pairs(strings: DataFrame) -> DataFrame:
 
 def fit_random_string_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             training_texts: int = TRAINING_TEXTS) -> RandomStringModel | None:
-    """Both Markov models from about ``training_texts`` texts; None where no secret is found to learn from.
+    """Both Markov models; None where no text holds a secret to learn from.
 
     The strings label themselves: values that a fixed pattern marks as secret
-    are random, words of eight letters or more are ordinary.
+    are random, words of eight letters or more are ordinary.  Secrets are rare,
+    so those of all texts count; the words are those of about ``training_texts``.
     """
-    sample = bounded_sample(docs.where(F.col(text_column).isNotNull()), F.col(id_column), training_texts)
-    texts = sample.select(F.col(text_column).cast("string").alias("text"))
-    secrets = texts.select(F.explode(_base_strings(F.col("text"))).alias("s")).select(
+    usable = docs.where(F.col(text_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    sample = bounded_sample(usable, F.col("id"), training_texts)
+    secrets = usable.select(F.explode(_base_strings(F.col("text"))).alias("s")).select(
         F.lit(1).alias("random"), F.regexp_replace("s.string", f"^{ASSIGN}", "").alias("string"))
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{8,}"), F.lit(0)))
+    words = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{8,}"), F.lit(0)))
                          .alias("string")).select(F.lit(0).alias("random"), "string")
     counts = {0: {}, 1: {}}
     for label, pair, n in _pairs(secrets.unionByName(words)).where(
