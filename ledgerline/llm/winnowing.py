@@ -4,7 +4,10 @@ Every run of ``GRAM`` code points has a rolling hash; of each window of
 ``WINDOW`` neighbouring hashes the smallest is kept, the rightmost of equal
 ones, with its position (Schleimer, Wilkerson and Aiken, 2003).  Texts that
 share ``GRAM + WINDOW - 1`` code points in a row share a kept hash, and one
-shared hash needs ``GRAM`` equal code points.
+shared hash needs ``GRAM`` equal code points.  A short text has a smaller
+window, so that either half of it, if ``GRAM`` long, is enough for a match with
+a text no longer than itself.  A smaller window keeps all that a larger one
+does, so texts of any lengths can be compared.
 
 ``compare_with_next`` sets each document against its neighbour in the order of
 ids.  Texts are dealt once, into ranges of ids; only the first document of
@@ -43,7 +46,7 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     late = np.uint64(0xFFFFFFFF) - np.arange(len(hashes), dtype=np.uint64)
     least, width = (hashes & np.uint64(0xFFFFFFFF00000000)) | late, 1
-    window = min(WINDOW, len(hashes))
+    window = max(1, min(WINDOW, len(points) // 2 - GRAM + 1))
     while width < window:
         step = min(width, window - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
