@@ -6,17 +6,19 @@ Each job reads whole tables (``{folder}/documents.parquet`` and, to learn from,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    language_id, packing, quality_classifier, quality_rules, repeated_passages, secret_scan,
-    simhash, source_mixing, toxicity, winnowing,
+    language_id, line_dedup, packing, quality_classifier, quality_rules, repeated_passages, secret_scan,
+    simhash, source_mixing, token_alignment, toxicity, vector_codes, winnowing,
 )
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +107,27 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's statistics and whether fixed and learned quality rules keep it."""
     return quality_rules.judge_documents(
         _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight hex-coded parts, with its error and that of all vectors of its label."""
+    codes = vector_codes.compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    by_label = codes.rows.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(number) for book in codes.codebooks for number in book.ravel().tolist())
+    return codes.rows.join(by_label, F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document."""
+    paths = [os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS]
+    with open(paths[0], encoding="utf-8") as definition, open(paths[1], "rb") as model:
+        return token_alignment.align_tokens(_table(spark, folder, "documents"), definition.read(), model.read())
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that three or more documents share."""
+    left = line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
