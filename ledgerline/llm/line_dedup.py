@@ -60,9 +60,13 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS,
         lines.groupBy("key", "key_too", "id").agg(F.lit(1).alias("one"))
         .groupBy("key", "key_too").agg(F.count("one").alias("documents"), F.max("id").alias("keeper"))
         .where(F.col("documents") >= least_documents)
+        .select(F.struct("key", "key_too").alias("shared_key"), "keeper")
     )
+    # Joined on another expression than the counts are grouped by: the lines are
+    # dealt out anew, and Spark splits the partition of a very common one.
     dropped = (
-        lines.join(shared, ["key", "key_too"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
+        lines.join(shared, F.struct("key", "key_too") == F.col("shared_key"))
+        .where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy("id", "version").agg(F.collect_set("at").alias("positions"))
     )
     held = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("own_id"),
