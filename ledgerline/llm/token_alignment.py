@@ -34,10 +34,10 @@ from ledgerline.llm.word_cache import WordCache
 from ledgerline.session import checkpoint_dir
 from ledgerline.sources.tablestore import scratch_folder
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 JOINED_WORDS = 1000
-RUN_BYTES = 1 << 23
-BLOCK_PAIRS = 2_000_000
+RUN_BYTES = 1 << 22
+BLOCK_PAIRS = 1_000_000
 SPACE_MARK = "\u2581"
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
