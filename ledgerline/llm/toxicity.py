@@ -1,8 +1,8 @@
 """Toxic texts by a lexicon that also catches misspellings, weighed by context.
 
-The lexicon is learned: words that labelled toxic texts use and clean ones do
-not, counted once per context (the words around them), so copies of a text
-add nothing.  Its trie is intersected with Levenshtein automata of the terms'
+The lexicon is learned from all labelled texts: words that toxic ones use and
+clean ones do not, counted once per context (the words around them), so copies
+of a text add nothing.  Its trie is intersected with Levenshtein automata of the terms'
 allowed distance into one table of states; every word of a text runs through
 that table at once, letter by letter, and most leave it after a few.
 
@@ -25,8 +25,8 @@ from ledgerline.llm import ftrl
 from ledgerline.llm.text_arrays import byte_runs, code_points, fold_letters
 
 TRAINING_TEXTS = 12_000
-LEXICON_TERMS = 200
 LEAST_CONTEXTS = 4
+LEAST_SHARE = 0.001
 LEAST_RATIO = 8.0
 FUZZY_LETTERS = 5
 WINDOW = 12
@@ -47,10 +47,13 @@ class Automaton:
     found: np.ndarray
 
 
-def learn_terms(labelled: DataFrame, text_column: str, label_column: str,
-                most: int = LEXICON_TERMS) -> list[str]:
-    """At most ``most`` words that toxic texts use in several contexts and clean texts hardly ever."""
-    words = F.filter(F.split(F.lower(F.col(text_column)), "[^\\p{L}]+"), lambda w: F.length(w) >= 4)
+def learn_terms(labelled: DataFrame, text_column: str, label_column: str) -> list[str]:
+    """Words that toxic texts use in several contexts and clean texts hardly ever.
+
+    A term needs ``LEAST_CONTEXTS`` toxic contexts, and one for every 1,000 toxic
+    texts, so the lexicon's size depends on how long texts are, not on their number.
+    """
+    words = F.filter(F.split(F.lower(F.col(text_column)), "[^\\p{L}]+"), lambda w: F.length(w) >= 2)
     used = labelled.select(F.col(label_column).alias("toxic"), words.alias("w")).select(
         "toxic", F.explode(F.transform("w", lambda w, i: F.struct(
             w.alias("word"),
@@ -62,8 +65,8 @@ def learn_terms(labelled: DataFrame, text_column: str, label_column: str,
     sizes = labelled.agg(F.sum(label_column), F.count(label_column)).first()
     toxic, clean = sizes[0] or 0, (sizes[1] or 0) - (sizes[0] or 0)
     ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((clean + 1) / (toxic + 1))
-    told = counts.where((F.col("toxic") >= LEAST_CONTEXTS) & (ratio >= LEAST_RATIO))
-    return [row[0] for row in told.orderBy(F.desc("toxic"), "word").limit(most).collect()]
+    told = counts.where((F.col("toxic") >= max(LEAST_CONTEXTS, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO))
+    return [row[0] for row in told.orderBy(F.desc("toxic"), "word").select("word").collect()]
 
 
 def build_automaton(terms: Sequence[str], fuzzy_letters: int = FUZZY_LETTERS) -> Automaton:
@@ -130,6 +133,8 @@ def _hits(points: np.ndarray, bounds: np.ndarray, automaton: Automaton
     marks = np.isin(points, INSIDE_MARKS)
     inner = np.zeros(len(points), bool)
     inner[1:-1] = marks[1:-1] & solid[:-2] & solid[2:]
+    filled = bounds[1:] > bounds[:-1]
+    inner[bounds[:-1][filled]] = inner[bounds[1:][filled] - 1] = False  # the letter beside it is another text's
     solid |= inner
     letter = np.searchsorted(automaton.letters, folded)
     known = automaton.letters[np.minimum(letter, len(automaton.letters) - 1)] == folded
@@ -202,13 +207,13 @@ class ToxicityModel:
 def fit_toxicity_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        label_column: str = "toxic", training_texts: int = TRAINING_TEXTS
                        ) -> ToxicityModel:
-    """Lexicon, automaton and context weights from about ``training_texts`` labelled rows.
+    """Lexicon and automaton from all labelled rows, context weights from about ``training_texts``.
 
     Rows with a null text or label are left out.  Without toxic rows the lexicon is empty.
     """
     usable = labelled.where(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull())
     sample = ftrl.bounded_sample(usable, F.col(id_column), training_texts)
-    terms = learn_terms(sample, text_column, label_column)
+    terms = learn_terms(usable, text_column, label_column)
     automaton = build_automaton(terms)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
