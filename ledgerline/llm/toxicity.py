@@ -1,8 +1,8 @@
 """Toxic texts by a lexicon that also catches misspellings, weighed by context.
 
 The lexicon is learned from all labelled texts: words that toxic ones use and
-clean ones do not, counted once per context (the words around them), so copies
-of a text add nothing.  Its trie is intersected with Levenshtein automata of the terms'
+clean ones do not, counted in toxic texts once per context (the words around
+them), so copies of an insult add nothing.  Its trie is intersected with Levenshtein automata of the terms'
 allowed distance into one table of states; every word of a text runs through
 that table at once, letter by letter, and most leave it after a few.
 
@@ -54,14 +54,16 @@ def learn_terms(labelled: DataFrame, text_column: str, label_column: str) -> lis
     texts, so the lexicon's size depends on how long texts are, not on their number.
     """
     words = F.filter(F.split(F.lower(F.col(text_column)), "[^\\p{L}]+"), lambda w: F.length(w) >= 2)
-    used = labelled.select(F.col(label_column).alias("toxic"), words.alias("w")).select(
-        "toxic", F.explode(F.transform("w", lambda w, i: F.struct(
-            w.alias("word"),
-            F.xxhash64(F.get("w", i - 1), F.get("w", i + 1)).alias("context")))).alias("use"))
-    contexts = used.groupBy("use.word", "use.context").agg(F.max("toxic").alias("toxic"),
-                                                           F.min("toxic").alias("always"))
-    counts = contexts.groupBy("word").agg(F.sum("always").alias("toxic"),
-                                          F.sum(1 - F.col("always")).alias("clean"))
+    in_toxic = F.transform("w", lambda w, i: F.struct(
+        w.alias("word"), F.xxhash64(F.get("w", i - 1), F.get("w", i + 1)).alias("context")))
+    # Clean texts hold most words.  They are counted without contexts, so tasks add them up first.
+    in_clean = F.transform(F.array_distinct("w"), lambda w: F.struct(
+        w.alias("word"), F.lit(None).cast("bigint").alias("context")))
+    uses = labelled.select(F.col(label_column).alias("toxic"), words.alias("w")).select(
+        F.explode(F.when(F.col("toxic") == 1, in_toxic).otherwise(in_clean)).alias("use"))
+    counts = uses.groupBy("use.word", "use.context").agg(F.count("*").alias("uses")).groupBy("word").agg(
+        F.count("context").alias("toxic"),
+        F.coalesce(F.sum(F.when(F.col("context").isNull(), F.col("uses"))), F.lit(0)).alias("clean"))
     sizes = labelled.agg(F.sum(label_column), F.count(label_column)).first()
     toxic, clean = sizes[0] or 0, (sizes[1] or 0) - (sizes[0] or 0)
     ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((clean + 1) / (toxic + 1))
