@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
 from ledgerline.plans import (
-    analytics, export_audit, feed_audit, flat_sales, load, merge, mining, models, normalize, reload_audit,
-    reports, store_jobs,
+    analytics, dated_prices, export_audit, feed_audit, flat_sales, load, merge, mining, models, namesakes,
+    normalize, reload_audit, reports, store_jobs,
 )
+from ledgerline.plans import sales_cube as cube
+from ledgerline.plans import waiting_times
 from ledgerline.plans.common import default_customer_name
 from ledgerline.session import checkpointed
 from ledgerline.schema import CUSTOMERS, LIST_FIELDS, ORDER_DETAILS
@@ -520,3 +522,27 @@ def flat_sales_table(spark: SparkSession, folder: str, output: str | None = None
     """All order lines with every parent's values, written with each year apart."""
     target = output or scratch_folder(spark, "flat-sales")
     return flat_sales.write_flat_sales(_store(spark, folder), target).orderBy("OrderID")
+
+
+# -- sales in more detail than the standing reports -----------------------------
+
+def order_lines_at_dated_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored order line valued at the price last quoted for its product by its date."""
+    return dated_prices.order_lines_at_dated_prices(_store(spark, folder), _valid(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and distinct buyers by place, category and year with all subtotals."""
+    return cube.sales_cube(_store(spark, folder))
+
+
+def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, the share of customers still waiting with their next order after so many days."""
+    return waiting_times.time_to_next_order(_store(spark, folder))
+
+
+def reassign_namesake_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the export, then return each order line to the customer row of its own export line."""
+    out = _output_store(spark, "reassign-namesakes", output)
+    load.normalize_export(_export(spark, folder), out)
+    return namesakes.reassign_namesake_orders(out)
