@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
 from ledgerline.plans import (
-    analytics, dated_prices, export_audit, feed_audit, flat_sales, load, merge, mining, models, namesakes,
-    normalize, reload_audit, reports, store_jobs,
+    analytics, dated_prices, export_audit, feed_audit, flat_sales, load, merge, misspelled, mining,
+    models, namesakes, normalize, reload_audit, reports, store_jobs,
 )
 from ledgerline.plans import sales_cube as cube
 from ledgerline.plans import waiting_times
@@ -546,3 +546,8 @@ def reassign_namesake_orders(spark: SparkSession, folder: str, output: str | Non
     out = _output_store(spark, "reassign-namesakes", output)
     load.normalize_export(_export(spark, folder), out)
     return namesakes.reassign_namesake_orders(out)
+
+
+def misspelled_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of stored customers whose names differ by a slip or two of writing."""
+    return misspelled.misspelled_customers(_store(spark, folder))

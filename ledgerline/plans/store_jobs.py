@@ -65,6 +65,22 @@ def cascade_delete_region(store: ShopStore, out: TableStore, region_id: int = 1)
                                            F.sum("Removed").alias("Removed"))
 
 
+def delete_region(store: TableStore, region_id: int) -> None:
+    """Delete a region and its dependents from a versioned store in one commit.
+
+    The removed order lines are kept in a folder of their own, so totals built on
+    the store can take them off without reading the rest.
+    """
+    before = {name: store.read(name, schema) for name, schema in SHOP_SCHEMAS.items()}
+    after = integrity.cascade_delete(before, region_id)
+    changed = ("shop_regions", "shop_countries", "shop_customers", "shop_order_details")
+    gone = before["shop_customers"].join(after["shop_customers"], "CustomerID", "left_anti").select("CustomerID")
+    lines = before["shop_order_details"].join(gone, "CustomerID", "left_semi").select(*ORDER_DETAILS.names)
+    removed = store.stage({"removed_order_details": lines})
+    store.publish(replaced=store.stage({name: after[name] for name in changed}, SHOP_SCHEMAS),
+                  removed={"shop_order_details": list(removed.values())})
+
+
 def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Register each frame as a temporary view under its table name."""
     for name, df in tables.items():

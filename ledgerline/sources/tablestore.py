@@ -21,6 +21,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
@@ -56,6 +57,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-{purpose}-{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
+class TableChange:
+    """The data folders whose rows a version added to a table and removed from it."""
+
+    version: int
+    added: list[str]
+    removed: list[str]
+
+
 class TableStore:
     """A folder of versioned tables; see the module docstring for the layout."""
 
@@ -158,6 +168,26 @@ class TableStore:
                               for table, column in columns.items() if folders.get(table)})
         return top
 
+    def changes(self, table: str, since: int) -> list[TableChange]:
+        """What each version after ``since`` changed in ``table``, oldest first.
+
+        A replaced table counts as all its rows removed and the new ones added,
+        unless the writer stated what it removed.
+        """
+        found, before = [], self.manifest(since).get(table, [])
+        for version in (v for v in self._versions() if v > since):
+            after, stated = self.manifest(version).get(table, []), self._contents(version).get("removed", {})
+            if after[:len(before)] == before:
+                change = TableChange(version, after[len(before):], [])
+            elif table in stated:
+                change = TableChange(version, [], stated[table])
+            else:
+                change = TableChange(version, after, before)
+            if change.added or change.removed:
+                found.append(change)
+            before = after
+        return found
+
     def stored_bytes(self, table: str) -> int:
         """Size of the data folders that the latest version lists for ``table``."""
         paths = map(self._hadoop_path, self.manifest()[table])
@@ -186,8 +216,13 @@ class TableStore:
         return reader.parquet(path)
 
     def publish(self, replaced: Mapping[str, str] | None = None,
-                appended: Mapping[str, str] | None = None) -> int:
-        """Publish staged folders as one new version: all of them become visible at once."""
+                appended: Mapping[str, str] | None = None,
+                removed: Mapping[str, list[str]] | None = None) -> int:
+        """Publish staged folders as one new version: all of them become visible at once.
+
+        ``removed`` names, for replaced tables that only lost rows, the folders
+        that hold those rows, so that ``changes`` need not compare the tables.
+        """
         replaced, appended = dict(replaced or {}), dict(appended or {})
         latest = self.latest_version()
         version = (latest or 0) + 1
@@ -198,7 +233,8 @@ class TableStore:
             current[name] = current.get(name, []) + [path]
         highest = {**self._contents(latest).get("highest", {}), **self._highest}
         self._publish_text(f"{self.root}/_log/{version:012d}.json", json.dumps(
-            {"version": version, "tables": current, "highest": highest}, sort_keys=True))
+            {"version": version, "tables": current, "highest": highest, "removed": dict(removed or {})},
+            sort_keys=True))
         return version
 
     def commit(self, replace: Mapping[str, DataFrame] | None = None,
@@ -236,4 +272,4 @@ def compact_tables(store: TableStore, file_bytes: int = 256 << 20) -> int:
     for name in store.tables():
         files = max(1, ceil(store.stored_bytes(name) / file_bytes))
         replaced.update(store.stage({name: store.read(name).coalesce(files)}))
-    return store.publish(replaced=replaced)
+    return store.publish(replaced=replaced, removed={name: [] for name in replaced})
