@@ -126,7 +126,7 @@ def _decided(blocks: DataFrame) -> DataFrame:
 def _with_text(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """Blocks to look at, each with its bytes."""
     grouped = blocks.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(
-        F.collect_list(F.struct("start", "strings", "shift")).alias("blocks"))
+        F.collect_set(F.struct("start", "strings", "shift")).alias("blocks"))
     met = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
     return texts.join(grouped, met).select("id", "print", "text", F.explode("blocks").alias("b")).select(
         "id", "print", "b.*",
@@ -172,19 +172,19 @@ def _split(blocks: DataFrame, width: int) -> DataFrame:
 
 def _parts(blocks: DataFrame, parts: DataFrame) -> DataFrame:
     """``parts`` of ``blocks``, each with its bytes."""
-    own = parts.select(F.col("id").alias("_id"), F.col("print").alias("_print"), "parent",
-                       F.struct("start", "strings", "shift").alias("part"))
+    own = parts.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print"), "parent").agg(
+        F.collect_set(F.struct("start", "strings", "shift")).alias("parts"))
     met = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")) & (
         F.col("start") == F.col("parent"))
-    return blocks.join(own, met).select("id", "print", "part.*", F.substring(
-        "bytes", F.col("part.start") - F.col("parent") + 1, F.col("part.strings") + LENGTH - 1)
-        .alias("bytes"))
+    cut = F.substring("bytes", F.col("part.start") - F.col("parent") + 1, F.col("part.strings") + LENGTH - 1)
+    return blocks.join(own, met).select("id", "print", "parent", "bytes", F.explode("parts").alias("part")) \
+        .select("id", "print", "part.*", cut.alias("bytes"))
 
 
 def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
     """Each text's sizes and the hash of what is left of it."""
     grouped = removed.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(
-        F.collect_list(F.struct("start", "strings")).alias("blocks"))
+        F.collect_set(F.struct("start", "strings")).alias("blocks"))
     met = F.col("id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +220,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     Texts count as UTF-8 bytes; a null text is empty and loses nothing.  Rows
     that repeat an id or have none are texts of their own, so a repeated row of
-    ``LENGTH`` bytes or more is removed whole.  Other columns are ignored.
+    ``LENGTH`` bytes or more is removed whole.  Equal rows have equal blocks,
+    which are gathered once, so the work grows with the number of such rows.
+    Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))

@@ -7,9 +7,9 @@ allows.  The rest of the target is filled by Efraimidis-Spirakis sampling:
 documents in the order of an exponential key divided by their quality weight,
 up to the token budget, the last one in part.
 
-A source may hold most of the rows.  Its prefix sums are therefore two-level:
-sums over slices of the key's range, then over the documents of each slice,
-and the number of slices grows with the number of documents.
+A source may hold most of the rows.  Its prefix sums therefore run over ranges
+of about equal numbers of rows, whatever their source or quality, and each range
+starts from the sum of those before it.
 """
 
 from __future__ import annotations
@@ -17,17 +17,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ordering import assign_ordered_ids
+from ledgerline.operators.ordering import assign_ordered_ids, ordered_offsets
 from ledgerline.session import checkpoint_dir
 
-SLICE_ROWS = 2_000
-
 
 def _measured(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
-    """(id, source, size, quality, text_hash): words of white space and the share of distinct ones."""
+    """(id, source, print, size, quality): words between white space and the share of distinct ones."""
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             sizes, quality = [], []
@@ -41,8 +39,8 @@ def _measured(docs: DataFrame, id_column: str, text_column: str, source_column:
     measured = F.arrow_udf(measure, "size bigint, quality double")
     return docs.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-        measured(F.col(text_column).cast("binary")).alias("m"),
-    ).select("id", "source", "m.size", "m.quality")
+        F.xxhash64(F.col(text_column)).alias("print"), measured(F.col(text_column).cast("binary")).alias("m"),
+    ).select("id", "source", "print", "m.size", "m.quality")
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float,
@@ -73,35 +71,29 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float,
 
 def take_from_sources(docs: DataFrame, weights: Sequence[float], share: float, most_epochs: float,
                       id_column: str, text_column: str, source_column: str, seed: int = 0) -> DataFrame:
-    """(id, source, size, source_size, target, taken) of every row."""
+    """(id, source, print, rows, size, source_size, target, taken) of every different document.
+
+    ``print`` is the text's hash.  Rows equal in id, source and text are one
+    document with that many ``rows``, and ``taken`` words of each.
+    """
     checkpoint_dir(docs.sparkSession)
-    rows = _measured(docs, id_column, text_column, source_column).checkpoint()
-    slices = max(1, rows.count() // SLICE_ROWS)
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, share, most_epochs).withColumn(
-        "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
-        .otherwise(F.lit(0)))
-    targets = targets.withColumn(
+    items = _measured(docs, id_column, text_column, source_column).groupBy("id", "source", "print").agg(
+        F.count("*").alias("rows"), F.first("size").alias("size"), F.first("quality").alias("quality"))
+    even = (F.pmod(F.xxhash64("id", "print", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    keyed = items.select("id", "source", "print", "rows", "size", (F.col("size") * F.col("rows")).alias("words"),
+                         (-F.log(even) / F.col("quality")).alias("key"))
+    placed = ordered_offsets(keyed, ["source", "key", "id", "print"], "words", "before").checkpoint()
+    totals = placed.groupBy("source").agg(F.sum("words").alias("source_size"), F.min("before").alias("start"))
+    targets = source_targets(totals.select("source", "source_size"), weights, share, most_epochs)
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
+    goals = targets.withColumn("epochs", epochs).withColumn(
         "budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("bigint"))
-
-    even = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = rows.withColumn("key", -F.log(even) / F.col("quality")).withColumn(
-        "slice", F.least(F.floor((1 - F.exp(-F.col("key"))) * slices), F.lit(slices - 1)))
-    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = keyed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")).withColumn(
-        "start", F.coalesce(F.sum("slice_size").over(before), F.lit(0)))
-    starts = starts.withColumnRenamed("source", "of").join(
-        targets.withColumnRenamed("source", "goal"), F.col("of").eqNullSafe(F.col("goal"))).select(
-        "of", F.col("slice").alias("part"), "start", "source_size", "target", "epochs", "budget")
-    inside = Window.partitionBy("source", "slice").orderBy("key", "id", "size") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    placed = keyed.withColumn("inner", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    left = F.col("budget") - F.col("start") - F.col("inner")
-    return placed.join(
-        starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part"))
-    ).select("id", "source", "size", "source_size", "target",
-             (F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least("size", left)))
-             .cast("bigint").alias("taken"))
+    goals = goals.withColumnRenamed("source", "of").join(
+        totals.select("source", "start"), F.col("of").eqNullSafe(F.col("source"))).drop("source")
+    left = F.floor((F.col("budget") - F.col("before") + F.col("start")) / F.col("rows"))
+    return placed.join(goals, F.col("source").eqNullSafe(F.col("of"))).select(
+        "id", "source", "print", "rows", "size", "source_size", "target",
+        (F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("bigint").alias("taken"))
 
 
 def mix_by_source(docs: DataFrame, weights: Sequence[float] = (1,), share: float = 1.0,
@@ -110,11 +102,12 @@ def mix_by_source(docs: DataFrame, weights: Sequence[float] = (1,), share: float
     """(id, size, source_size, target, taken) of every row: words it has and words the mix takes.
 
     Sizes count words between white space; a null text has none.  A null
-    source is a source of its own.  Rows that repeat an id get the same key and
-    are taken one after another.  The same rows and seed give the same mix.
+    source is a source of its own.  Different texts that share an id, or have
+    none, are drawn apart; rows equal in id, source and text are taken alike.
+    The same rows and seed give the same mix.
     """
-    return take_from_sources(docs, weights, share, most_epochs, id_column, text_column,
-                             source_column, seed).select(
+    taken = take_from_sources(docs, weights, share, most_epochs, id_column, text_column, source_column, seed)
+    return taken.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
         F.col("id").alias(id_column), "size", "source_size", "target", "taken")
 
 
@@ -124,19 +117,20 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1,), share: flo
     """The mix itself: ``docs`` with each row as often as it is taken.
 
     A document taken in part is cut after the words taken, with single spaces
-    between them; one without words stays once.  Rows with a null id, which
-    cannot be told apart, stay once and whole.
+    between them; one without words stays once.  All other columns stay as they
+    are, whatever their names.
     """
-    taken = take_from_sources(docs.where(F.col(id_column).isNotNull()), weights, share, most_epochs,
-                              id_column, text_column, source_column, seed)
-    taken = taken.groupBy(F.col("id").alias(id_column)).agg(
-        F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    words = F.filter(F.split(F.col(text_column), "[ \\t-\\r]+"), lambda word: word != "")
-    whole = F.when(F.col("_size") > 0, F.floor(F.col("_taken") / F.col("_size"))).otherwise(1).cast("int")
-    rest = F.when(F.col("_size") > 0, F.col("_taken") % F.col("_size")).otherwise(0).cast("int")
-    copies = docs.join(taken, id_column).withColumn("_rest", rest).withColumn(
-        "_copy", F.explode(F.concat(F.array_repeat(F.lit(0), whole),
-                                    F.array_repeat(F.col("_rest"), (F.col("_rest") > 0).cast("int")))))
-    cut = F.when(F.col("_copy") > 0, F.array_join(F.slice(words, 1, F.col("_copy")), " "))
-    mixed = copies.withColumn(text_column, F.coalesce(cut, F.col(text_column))).select(docs.columns)
-    return mixed.unionByName(docs.where(F.col(id_column).isNull()))
+    taken = take_from_sources(docs, weights, share, most_epochs, id_column, text_column, source_column, seed) \
+        .select("id", "source", "print", "size", "taken")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("own_id"),
+                       F.col(source_column).alias("own_source"), F.xxhash64(F.col(text_column)).alias("own_print"))
+    met = (F.col("own_print") == F.col("print")) & F.col("own_id").eqNullSafe(F.col("id")) \
+        & F.col("own_source").eqNullSafe(F.col("source"))
+    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+    rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0).cast("int")
+    copies = rows.join(taken, met).select("row", F.explode(F.concat(
+        F.array_repeat(F.lit(0), whole), F.array_repeat(rest, (rest > 0).cast("int")))).alias("words"))
+    text = F.col("row")[text_column]
+    words = F.filter(F.split(text, "[ \\t-\\r]+"), lambda word: word != "")
+    cut = F.when(F.col("words") > 0, F.array_join(F.slice(words, 1, F.col("words")), " ")).otherwise(text)
+    return copies.select(*((cut if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns))
