@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.hot_keys import join_spread
 from ledgerline.operators.components import connected_components
 from ledgerline.session import checkpoint_dir
 
@@ -215,7 +216,7 @@ def _grouped_rows(docs: DataFrame, id_column: str, text_column: str, shingle: in
     labels = prints.join(moved, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component", "fingerprint").alias("component"),
         F.coalesce("group_least", "least").alias("component_id"))
-    return rows.join(labels, "fingerprint")
+    return join_spread(rows, labels, "fingerprint", ["id", "mark"])
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

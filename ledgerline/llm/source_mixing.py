@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.hot_keys import join_spread
 from ledgerline.operators.ordering import assign_ordered_ids, ordered_offsets
 from ledgerline.session import checkpoint_dir
 
@@ -88,10 +89,10 @@ def take_from_sources(docs: DataFrame, weights: Sequence[float], share: float, m
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     goals = targets.withColumn("epochs", epochs).withColumn(
         "budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("bigint"))
-    goals = goals.withColumnRenamed("source", "of").join(
-        totals.select("source", "start"), F.col("of").eqNullSafe(F.col("source"))).drop("source")
+    starts = totals.select(F.col("source").alias("of"), "start")
+    goals = goals.join(starts, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     left = F.floor((F.col("budget") - F.col("before") + F.col("start")) / F.col("rows"))
-    return placed.join(goals, F.col("source").eqNullSafe(F.col("of"))).select(
+    return join_spread(placed, goals, "source", ["id", "print"]).select(
         "id", "source", "print", "rows", "size", "source_size", "target",
         (F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("bigint").alias("taken"))
 

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import repeated_passages, secret_scan, source_mixing
+from ledgerline.llm.hot_keys import join_spread
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 WORDS = ["river", "paper", "notebook", "documentation", "settings", "reference", "configuration", "example"]
@@ -151,3 +152,14 @@ def test_rows_without_an_id_that_repeat_are_removed_in_proportion(spark):
     nothing = hashlib.sha256(b"").hexdigest()
     assert found == {None: (len(shared), len(shared), 1, nothing, 10_000),
                      5: (len(texts[1]), 600, 1, hashlib.sha256(own.encode()).hexdigest(), 1)}
+
+
+def test_the_rows_of_a_common_key_are_spread_and_all_joined(spark):
+    rows = [(i, None if i % 50 == 1 else "rare" if i % 50 == 2 else "common") for i in range(2000)] + [(7, "common")]
+    frame = spark.createDataFrame(rows, "id int, kind string")
+    facts = spark.createDataFrame([("common", 1), ("rare", 2), (None, 3), ("unused", 4)], "kind string, fact int")
+    joined = join_spread(frame, facts, "kind", ["id"])
+    assert joined.columns == ["id", "kind", "fact"]
+    number = {"common": 1, "rare": 2, None: 3}
+    assert collections.Counter(map(tuple, joined.collect())) == collections.Counter(
+        (i, kind, number[kind]) for i, kind in rows)
