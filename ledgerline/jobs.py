@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
 from ledgerline.plans import (
-    analytics, dated_prices, export_audit, feed_audit, flat_sales, load, merge, misspelled, mining,
-    models, namesakes, normalize, reload_audit, reports, store_jobs,
+    analytics, dated_prices, erasure, export_audit, feed_audit, flat_sales, load, merge, misspelled, mining,
+    models, namesakes, normalize, published_reports, reload_audit, reports, store_jobs,
 )
 from ledgerline.plans import sales_cube as cube
 from ledgerline.plans import waiting_times
@@ -381,6 +381,13 @@ def export_sales_by_region(spark: SparkSession, folder: str, output: str | None
     return reports.sales_by_region(load.normalize_export(_export(spark, folder), out))
 
 
+def publish_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the export and publish the nine standing reports from it, each as one comma-separated file."""
+    out = _output_store(spark, "publish-reports", output)
+    loaded = load.normalize_export(_export(spark, folder), out)
+    return published_reports.publish_reports(loaded, TableStore(spark, f"{out.root}/reports"))
+
+
 def export_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Products quoted at two or more prices in the export."""
     return normalize.price_conflicts(_valid(spark, folder))
@@ -551,3 +558,11 @@ def reassign_namesake_orders(spark: SparkSession, folder: str, output: str | Non
 def misspelled_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of stored customers whose names differ by a slip or two of writing."""
     return misspelled.misspelled_customers(_store(spark, folder))
+
+
+def erase_customer(spark: SparkSession, folder: str, name: str | None = None, output: str | None = None) -> DataFrame:
+    """Store the export, its quarantine and the shop tables, then erase one person (default: CustomerID 1) from all."""
+    out, shop, export = _output_store(spark, "erase-customer", output), _store(spark, folder), _export(spark, folder)
+    out.commit(replace={**shop.tables(), "export_lines": export,
+                        "export_quarantine": normalize.quarantined_export_lines(export)})
+    return erasure.erase_customer(out, name if name is not None else default_customer_name(shop))

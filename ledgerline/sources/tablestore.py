@@ -215,7 +215,7 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
-    def publish(self, replaced: Mapping[str, str] | None = None,
+    def publish(self, replaced: Mapping[str, str | list[str]] | None = None,
                 appended: Mapping[str, str] | None = None,
                 removed: Mapping[str, list[str]] | None = None) -> int:
         """Publish staged folders as one new version: all of them become visible at once.
@@ -228,7 +228,7 @@ class TableStore:
         version = (latest or 0) + 1
         current = self.manifest(latest) if latest is not None else {}
         for name, path in replaced.items():
-            current[name] = [path]
+            current[name] = [path] if isinstance(path, str) else list(path)
         for name, path in appended.items():
             current[name] = current.get(name, []) + [path]
         highest = {**self._contents(latest).get("highest", {}), **self._highest}
