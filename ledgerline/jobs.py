@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import integrity, keys, reshape
 from ledgerline.plans import (
-    analytics, dated_prices, erasure, export_audit, feed_audit, flat_sales, load, merge, misspelled, mining,
-    models, namesakes, normalize, published_reports, reload_audit, reports, store_jobs,
+    analytics, buyer_sketches, dated_prices, erasure, export_audit, feed_audit, flat_sales, level_breaks, load, merge,
+    misspelled, mining, models, namesakes, normalize, published_reports, reload_audit, reports, store_jobs,
 )
 from ledgerline.plans import sales_cube as cube
 from ledgerline.plans import waiting_times
@@ -548,6 +548,20 @@ def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
     return waiting_times.time_to_next_order(_store(spark, folder))
 
 
+def distinct_customers_any_period(spark: SparkSession, folder: str, periods: DataFrame | None = None,
+                                  output: str | None = None) -> DataFrame:
+    """Store buyer sketches, then answer ``periods`` (default: the year up to each month) from them alone."""
+    sketches = _output_store(spark, "buyer-sketches", output)
+    buyer_sketches.add_buyers(_store(spark, folder), sketches)
+    return buyer_sketches.distinct_buyers(
+        sketches, buyer_sketches.years_up_to_each_month(sketches) if periods is None else periods)
+
+
+def category_level_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a category's monthly revenue moved to another level for good."""
+    return level_breaks.category_level_breaks(_store(spark, folder))
+
+
 def reassign_namesake_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the export, then return each order line to the customer row of its own export line."""
     out = _output_store(spark, "reassign-namesakes", output)
