@@ -11,7 +11,9 @@ does, so texts of any lengths can be compared.
 
 ``compare_with_next`` sets each document against its neighbour in the order of
 ids.  Texts are dealt once, into ranges of ids; only the first document of
-each range is sent twice.
+each range is sent twice.  Above some 130 million documents the ranges grow
+instead of their number; a task sorts its range outside of memory and holds two
+texts at a time.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ GRAM = 16
 WINDOW = 48
 BASE = 0x100000001B3
 RANGE_ROWS = 2000
-MOST_RANGES = 4096
+MOST_RANGES = 1 << 16
 
 
 def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +128,8 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     ranges = min(MOST_RANGES, rows.count() // RANGE_ROWS + 1)
     shares = [k / ranges for k in range(1, ranges + 1)]
-    tops = rows.agg(F.percentile_approx("id", shares, 100 * ranges)).first()[0]
+    # Ranges may be off by a tenth of their size, which keeps the percentile summaries small.
+    tops = rows.agg(F.percentile_approx("id", shares, max(10_000, 10 * ranges))).first()[0]
     tops = np.unique(tops or [0])
 
     def place(ids: pa.Array) -> pa.Array:
