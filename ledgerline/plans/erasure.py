@@ -41,11 +41,12 @@ def _is_person(columns: list[str], name: str) -> Column:
     return F.coalesce(same, F.lit(False))
 
 
-def _erased(rows: DataFrame, places: DataFrame, first: str, last: str) -> DataFrame:
-    """The person's rows under the pseudonym, each address as its number; nulls stay null."""
+def _erased(rows: DataFrame, places: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    """The person's rows under the pseudonym, each address as its number; nulls and malformed names stay so."""
     numbered = rows.alias("r").join(
         places.alias("p"), reduce(Column.__and__, (F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in _PLACE)), "left")
-    new = {"Name": F.lit(f"{first} {last}"), "FirstName": F.lit(first), "LastName": F.lit(last),
+    new = {"Name": F.when(F.col("Name") == F.lit(name), f"{first} {last}").otherwise(first + last) if "Name" in rows.columns
+           else None, "FirstName": F.lit(first), "LastName": F.lit(last),
            "Address": F.when(F.col("r.Address").isNotNull(), F.format_string("Address %012d", F.col("p.Number"))),
            "City": F.when(F.col("r.City").isNotNull(), F.lit("Erased"))}
     return numbered.select(*[new.get(c, F.col(f"r.`{c}`")).alias(c) for c in rows.columns])
@@ -79,7 +80,7 @@ def erase_customer(store: TableStore, name: str | None) -> DataFrame:
             part = parts[table, folder]
             person = _is_person(part.columns, name)
             written = store.stage({table: part.where(~person).unionByName(
-                _erased(part.where(person), places, first, last))})[table]
+                _erased(part.where(person), places, name, first, last))})[table]
             manifest[table] = [written if path == folder else path for path in manifest[table]]
         changed = {table for table, _ in touched}
         store.publish(replaced={table: manifest[table] for table in changed})
