@@ -97,9 +97,10 @@ def byte_letters() -> dict[str, int]:
 class TokenizerPair:
     """Aligns a byte-level tokenizer (A) and a sentence-piece one (B) on a space and a text.
 
-    Neither joins text across a space or line feed that a word follows, so both
-    end a token there.  Most texts are therefore put together from words aligned
-    once.  Texts with longer runs of white space are aligned whole.
+    Neither joins a word with a space or line feed after it, so both end a token
+    there.  Most texts are therefore put together from words aligned once, each
+    with the one or two spaces before it, as two may share a token.  Texts with
+    longer runs of white space are aligned whole.
     """
 
     def __init__(self, definition: str, model: bytes):
@@ -124,6 +125,7 @@ class TokenizerPair:
         self.sizes_b = np.array([len(piece) for piece in self.bytes_b])
         self.cache: WordCache[Word | None] = WordCache(CACHED_WORDS)
         self.long_gap = re.compile(r"\s[ \n]\s|\s[ \n]\Z")
+        self.first_space = re.compile(r"(?<! ) | (?=\n)")
 
     def tokens(self, text: str) -> tuple[list[int], list[int]]:
         """(A ids, B ids) of a text that begins with a space or line feed."""
@@ -183,10 +185,17 @@ class TokenizerPair:
             found = self.words([word if word[:1] == "\n" else " " + word])
             self.cache.known[word] = found and found[0]
 
+    def _split(self, text: str) -> list[str] | None:
+        """The words of a text without the (first) space before each; None if it must stay whole."""
+        if not text or self.long_gap.search(" " + text):
+            return None
+        if text[0] == " " or "  " in text:
+            return self.first_space.split(" " + text.replace("\n", " \n"))[1:]
+        return text.replace("\n", " \n").split(" ")
+
     def align_texts(self, texts: list[str]) -> list[list[Word]]:
         """Each text's words; none for an empty text and one that a tokenizer changes."""
-        split = [text.replace("\n", " \n").split(" ") if text and not self.long_gap.search(" " + text) else None
-                 for text in texts]
+        split = list(map(self._split, texts))
         self._learn(self.cache.missing(set().union(*filter(None, split))))
         aligned = []
         for text, words in zip(texts, split):

@@ -23,7 +23,8 @@ DOCS = "doc_id bigint, text string, n_lines string, id string, line string"
 TEXTS = [
     None, "", " ", "plain words, then more plain words.", "plain words, then more plain words.", "a  b   c",
     "\n\n\nthree line feeds\n \n", "tab\t\tx \n y ", "café 你好 \U0001f600", "holds ▁ a space mark",
-    "<|endoftext|> and <s> stay text", "one two " * 3000, "x" * 5000, "\x1c odd separator\r\n"]
+    "<|endoftext|> and <s> stay text", "one two " * 3000, "x" * 5000, "\x1c odd separator\r\n",
+    "  你好  Σ \n é\n 1", " 你好  1 \x00"]
 
 
 def plain_codes(vectors: list[list[float]], parts: int, entries: int, rounds: int):
