@@ -5,8 +5,8 @@ sequence are cut, into full pieces and a last shorter one.  Full pieces are
 sequences of their own.  The rest is packed hierarchically: groups of pieces
 are packed best-fit in decreasing length, which leaves at most one bin per group
 half full or less.  Only those can still be joined with others, so they go up
-as items of their own into a round with far fewer groups, with as many fuller
-bins to join as the groups there hold.  Each round moves rows of a few numbers,
+as items of their own into a round with far fewer groups, each with one fuller
+bin to join.  Each round moves rows of a few numbers,
 and a group stays near a fixed number of items.
 """
 
@@ -26,7 +26,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.ftrl import bounded_sample
 from ledgerline.llm.word_cache import WordCache
 from ledgerline.session import checkpoint_dir
 
@@ -196,21 +195,22 @@ def _packed(items: DataFrame, groups: int, capacity: int) -> DataFrame:
         pack, "item bigint, bin bigint, offset bigint, fill bigint")
 
 
-def _open_bins(packed: DataFrame, capacity: int, full: int, most: int) -> DataFrame:
-    """Bins as items of the next round: all that are half full or less, and fuller ones up to about ``most``.
+def _open_bins(packed: DataFrame, capacity: int) -> DataFrame:
+    """Bins as items of the next round: all that are half full or less, and as many of the emptiest others.
 
-    No two bins of a group fit together, so a fuller bin can only be joined with one of the former.
+    No two fuller bins fit together, so each join takes up one of the former.
+    Whatever fits into a bin left out also fits into the emptier ones that go
+    up, and there are enough of these: no bin left out could save a sequence.
     """
-    bins = packed.where((F.col("offset") == 0) & (F.col("fill") < full)) \
+    bins = packed.where((F.col("offset") == 0) & (F.col("fill") < capacity)) \
         .select(F.col("bin").alias("item"), F.col("fill").alias("length"))
     emptier = bins.where(F.col("length") <= capacity // 2)
     fuller = bins.where(F.col("length") > capacity // 2)
-    return emptier.unionByName(bounded_sample(fuller, F.col("item"), most - emptier.count()))
+    return emptier.unionByName(fuller.orderBy("length", "item").limit(emptier.count()))
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048,
-                   id_column: str = "doc_id", text_column: str = "text",
-                   nearly_full: float = 0.999) -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per piece with its sequence and place there.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset.
@@ -224,8 +224,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048,
     groups = -(-items.count() // GROUP_ITEMS) or 1
     rounds = [_packed(items, groups, capacity).checkpoint()]
     while groups > 1:
-        groups = -(-groups // GROUP_ITEMS)
-        items = _open_bins(rounds[-1], capacity, int(capacity * nearly_full), groups * GROUP_ITEMS)
+        groups = -(-2 * groups // GROUP_ITEMS)  # a group leaves one bin half full or less, and a fuller one goes with it
+        items = _open_bins(rounds[-1], capacity)
         rounds.append(_packed(items, groups, capacity).checkpoint())
     placed = rounds.pop().select("item", "bin", "offset")
     while rounds:
