@@ -30,7 +30,7 @@ from ledgerline.plans.normalize import (
 from ledgerline.plans.normalize import _VALID as _SQL_VALID
 from ledgerline.plans.normalize import _positions_sql as _sql_positions
 from ledgerline.functions.calendar import parse_compact_date
-from ledgerline.operators.validate import accepted_lines, rejected_lines
+from ledgerline.operators.validate import with_reason
 from ledgerline.session import checkpointed
 from ledgerline.schema import EXPORT_LINES, SHOP_SCHEMAS, primary_key
 from ledgerline.sources.export import LINE_KEY, dedup_export_lines
@@ -40,6 +40,8 @@ MERGED_LINES = "export_merged_lines"
 MERGED_POSITIONS = "export_merged_positions"
 QUARANTINE = "export_quarantine"
 
+FIRST_COMMIT = 64  # batches
+
 MERGED_LINES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.LongType())])
 MERGED_POSITIONS_SCHEMA = T.StructType([
@@ -93,9 +95,10 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     low, high = export.agg(F.min("batch_id"), F.max("batch_id")).first()
     merged = cur[MERGED_LINES].where(F.col("batch_id").between(F.lit(low), F.lit(high)))
     fresh = dedup_export_lines(export).join(merged, list(LINE_KEY), "left_anti")
-    fresh = checkpointed(fresh)
-    quarantine = rejected_lines(fresh)
-    valid = accepted_lines(fresh)
+    # Many plans below read the new lines, so they are checked once.
+    fresh = checkpointed(with_reason(fresh))
+    quarantine = fresh.where(F.col("Reason").isNotNull())
+    valid = fresh.where(F.col("Reason").isNull()).drop("Reason")
 
     regions, countries = cur["shop_regions"], cur["shop_countries"]
     customers, categories = cur["shop_customers"], cur["shop_categories"]
@@ -210,27 +213,32 @@ def loaded_order_lines(out: TableStore) -> DataFrame:
             .select(*LINE_KEY, "Position", "Name", "ProductName", "OrderDate", "QuantityOrdered"))
 
 
-def load_in_batches(export: DataFrame, out: TableStore, batches_per_commit: int = 64,
+def load_in_batches(export: DataFrame, out: TableStore, batches_per_commit: int | None = None,
                     max_commits: int | None = None) -> int:
     """Merge ``export`` into ``out`` in ascending batch_id, a group of batches per commit.
 
     Progress is the store itself: a commit records every line it has handled,
     so a stopped run goes on with the batches that are not recorded, a batch that
-    lands late among them, and a repeated group adds nothing.  Only the next group's batch IDs (at most
-    ``batches_per_commit`` values) are brought to the driver.  Returns the
-    number of commits made.
+    lands late among them, and a repeated group adds nothing.  By default the
+    first commit takes ``FIRST_COMMIT`` batches and each later one as many as
+    the run has loaded, so a long backlog takes few commits and a stop costs
+    at most about as much work as is already stored.  Returns the number of
+    commits made.
     """
     ensure_tables(out)
-    commits = 0
+    commits = done = 0
     handled = out.read(MERGED_LINES, MERGED_LINES_SCHEMA).select("batch_id").distinct()
-    pending = checkpointed(export.select("batch_id").distinct().join(handled, "batch_id", "left_anti"))
+    pending = export.select("batch_id").distinct().join(handled, "batch_id", "left_anti")
+    pending = checkpointed(assign_ordered_ids(pending, ["batch_id"], "_at"))
     while max_commits is None or commits < max_commits:
-        group = [r["batch_id"] for r in
-                 pending.orderBy("batch_id").limit(batches_per_commit).collect()]
-        if not group:
+        size = batches_per_commit or max(done, FIRST_COMMIT)
+        group = pending.where(F.col("_at").between(done + 1, done + size)).select("batch_id")
+        low, high = group.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if low is None:
             break
-        merge_lines(export.where(F.col("batch_id").isin(group)), out)
-        pending = pending.where(F.col("batch_id") > group[-1])
+        # The range of IDs lets the scan of the export skip other batches.
+        merge_lines(export.where(F.col("batch_id").between(low, high)).join(group, "batch_id", "left_semi"), out)
+        done += size
         commits += 1
     return commits
 

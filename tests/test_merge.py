@@ -95,3 +95,13 @@ def test_batches_load_however_late_they_land_and_malformed_ones_end(spark):
     assert {r["batch_id"] for r in merge.loaded_order_lines(out).collect()} == {1, 2, 3}
     merge.merge_lines(everything, out)
     assert out.read(merge.QUARANTINE).count() == 1
+
+
+def test_a_long_backlog_loads_in_few_commits(spark, monkeypatch):
+    monkeypatch.setattr(merge, "FIRST_COMMIT", 1)
+    out = new_store(spark)
+    everything = export_frame(spark, [line for number in range(1, 8) for line in batch(number, HANDMADE[0])])
+    assert merge.load_in_batches(everything, out, max_commits=3) == 3  # 1, 1 and 2 batches
+    assert {r["batch_id"] for r in merge.loaded_order_lines(out).collect()} == {1, 2, 3, 4}
+    assert merge.load_in_batches(everything, out) == 3  # 1, 1 and the last
+    assert {r["batch_id"] for r in merge.loaded_order_lines(out).collect()} == set(range(1, 8))
