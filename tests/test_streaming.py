@@ -65,3 +65,18 @@ def test_batch_in_two_triggers_and_a_very_long_line(spark):
     totals = export_stream.stream_customer_totals(stream, f"{work}/totals", f"{work}/ck2")
     assert {r["Name"]: (r["Positions"], r["QuotedTotal"]) for r in totals.collect()} == {
         "Bo Lund": (2, 10.0), "Liam O'Neil": (items, 2.5 * items)}
+
+
+def test_seen_lines_are_kept_in_as_many_partitions_as_cores(spark, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    land(export_frame(spark, HANDMADE), str(tmp_path / "landing"), "a")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        stream = export_stream.read_landed_export(spark, str(tmp_path / "landing/*"))
+        lines = export_stream.stream_distinct_lines(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert lines.count() == len(HANDMADE)
+    kept = [part for part in (tmp_path / "checkpoint/state/0").iterdir() if part.name.isdigit()]
+    assert len(kept) == min(60, max(8, spark.sparkContext.defaultParallelism))
