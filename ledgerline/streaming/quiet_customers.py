@@ -1,19 +1,15 @@
 """Alerts about customers that have stopped ordering, while the export streams in.
 
-Each name keeps a few numbers of state and a timer on its last line.  The timer
-runs on arrival times, so it fires as soon as any later batch shows that the
-name has been silent for too long, not when the customer comes back.
+A versioned store keeps a few numbers per name.  Every trigger compares them with
+the latest arrival so far, so an alert is given as soon as any later batch shows
+that the name has been silent for too long, not when the customer comes back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal, localcontext
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from ledgerline.functions.money import line_amount
 from ledgerline.functions.text import split_items
@@ -21,12 +17,28 @@ from ledgerline.operators.reshape import list_length
 from ledgerline.operators.validate import rejection_reason
 from ledgerline.plans.normalize import _VALID, _positions_sql
 from ledgerline.schema import LIST_FIELDS, MONEY
+from ledgerline.session import checkpointed
 from ledgerline.sources.export import LINE_KEY
-from ledgerline.streaming.export_stream import _run
+from ledgerline.sources.tablestore import TableStore, spooled
+from ledgerline.streaming.export_stream import EPOCHS, _committed, _ensure, _run
 
 QUIET_DAYS = 180
 _DAY = 86_400_000_000  # microseconds
 
+ALERTS, NAMES = "quiet_customers", "customer_arrivals"
+_TOTAL = T.DecimalType(38, 2)
+_SCHEMAS = {
+    ALERTS: T.StructType([
+        T.StructField("Name", T.StringType()), T.StructField("LastReceivedAt", T.TimestampType()),
+        T.StructField("Lines", T.LongType()), T.StructField("QuotedTotal", _TOTAL)]),
+    # Each name's last arrival, its lines and their total by then, and whether its silence since was reported.
+    NAMES: T.StructType([
+        T.StructField("Name", T.StringType()), T.StructField("at", T.LongType()), T.StructField("Lines", T.LongType()),
+        T.StructField("total", _TOTAL), T.StructField("reported", T.BooleanType())]),
+    # The latest arrival by each trigger, rejected lines included.
+    EPOCHS: T.StructType([T.StructField("epoch", T.LongType()), T.StructField("now", T.LongType())]),
+}
+
 
 def quoted_total() -> Column:
     """The exact sum of price times quantity over an export line's aligned positions."""
@@ -36,48 +48,58 @@ def quoted_total() -> Column:
         total + line_amount(item["price"].cast(MONEY), item["quantity"].cast("bigint"))).cast("decimal(38,2)"))
 
 
-def _silences(quiet: int):
-    """The state function: (last arrival, lines, total, alerted) per name; a row per silence."""
-    def alerts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, lines, total, alerted = state.get if state.exists else (0, 0, "0", True)
-        found = []
-        if state.hasTimedOut:
-            found.append((key[0], last, lines, Decimal(total)))
-            state.update((last, lines, total, True))
-        else:
-            arrived = pd.concat(frames).sort_values("at")
-            with localcontext(prec=38):
-                total = Decimal(total)
-                for at, amount in zip(arrived["at"].tolist(), arrived["amount"]):
-                    if not alerted and at - last > quiet:
-                        found.append((key[0], last, lines, total))
-                    last, lines, total, alerted = at, lines + 1, total + amount, False
-            state.update((last, lines, str(total), False))
-            state.setTimeoutTimestamp((last + quiet) // 1000)
-        yield pd.DataFrame(found, columns=["Name", "last", "Lines", "QuotedTotal"])
-
-    return alerts
+def _silences(names: DataFrame, arrived: DataFrame, now: int | None, quiet: int) -> DataFrame:
+    """What is known of each name, then its new arrivals, each ``silent`` if a silence follows it.
+
+    ``Lines`` and ``total`` run up to the arrival; a name's last row is its ``newest``.
+    Lines that arrive out of order count at the latest arrival known before.
+    """
+    new = arrived.where("valid").groupBy("Name", "at").agg(
+        F.count(F.lit(1)).alias("Lines"), F.sum("amount").alias("total"))
+    rows = names.withColumn("known", F.lit(True)).unionByName(
+        new.withColumns({"reported": F.lit(False), "known": F.lit(False)}))
+    name = Window.partitionBy("Name")
+    last = F.max(F.when(F.col("known"), F.col("at"))).over(name)
+    rows = rows.withColumns({"last": last, "reported": F.max("reported").over(name)}).select(
+        "Name", "known", F.greatest("at", "last").alias("at"), "Lines", "total",
+        (F.col("reported") & (F.col("at") <= F.col("last"))).alias("reported"))
+    in_order = name.orderBy(F.desc("known"), "at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select("Name", "at", F.sum("Lines").over(so_far).alias("Lines"), F.sum("total").over(so_far).alias("total"),
+                       "reported", F.lead("at").over(in_order).alias("next"))
+    return rows.select("Name", "at", "Lines", "total", "reported", F.col("next").isNull().alias("newest"), (
+        ~F.col("reported") & (F.coalesce("next", F.lit(now)) - F.col("at") > quiet)).alias("silent"))
 
 
 def stream_quiet_customers(stream: DataFrame, output: str, checkpoint: str, quiet_days: int = QUIET_DAYS) -> DataFrame:
     """One row per silence of more than ``quiet_days`` days, with what the customer was worth by then.
 
     Time is the latest arrival so far, rejected lines included.  Alerts are
-    appended to ``output`` once and never changed.
+    appended to the store at ``output`` once and never changed.
     """
-    lines = stream.withWatermark("received_at", "0 seconds").dropDuplicates(list(LINE_KEY)).where(
-        rejection_reason().isNull())
-    arrivals = lines.select("Name", "received_at", F.unix_micros("received_at").alias("at"),
-                            quoted_total().alias("amount"))
-    alerts = arrivals.groupBy("Name").applyInPandasWithState(
-        _silences(quiet_days * _DAY), "Name string, last bigint, Lines bigint, QuotedTotal decimal(38,2)",
-        "last bigint, lines bigint, total string, alerted boolean", "append", GroupStateTimeout.EventTimeTimeout)
-    _run(alerts.select("Name", F.timestamp_micros("last").alias("LastReceivedAt"), "Lines", "QuotedTotal")
-         .writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-         .outputMode("append"))
-    return stream.sparkSession.read.schema(
-        "Name string, LastReceivedAt timestamp, Lines bigint, QuotedTotal decimal(38,2)"
-    ).parquet(output).orderBy("Name", "LastReceivedAt")
+    store = TableStore(stream.sparkSession, output)
+    _ensure(store, _SCHEMAS)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        if _committed(store, epoch):
+            return
+        valid = rejection_reason().isNull()
+        arrived = spooled(batch.select(
+            "Name", F.unix_micros("received_at").alias("at"), valid.alias("valid"),
+            F.when(valid, quoted_total()).alias("amount")), "arrivals", store.spark)
+        now = arrived.select("at").unionAll(store.read(EPOCHS, _SCHEMAS[EPOCHS]).select("now")).agg(F.max("at")).first()[0]
+        rows = checkpointed(_silences(store.read(NAMES, _SCHEMAS[NAMES]), arrived, now, quiet_days * _DAY))
+        store.commit(
+            replace={NAMES: rows.where("newest").select(
+                "Name", "at", "Lines", "total", (F.col("reported") | F.col("silent")).alias("reported"))},
+            append={ALERTS: rows.where("silent").select(
+                "Name", F.timestamp_micros("at").alias("LastReceivedAt"), "Lines", F.col("total").alias("QuotedTotal")),
+                EPOCHS: store.spark.createDataFrame([(epoch, now)], _SCHEMAS[EPOCHS])},
+            schemas=_SCHEMAS)
+
+    _run(stream.dropDuplicates(list(LINE_KEY)).writeStream.foreachBatch(process)
+         .option("checkpointLocation", checkpoint))
+    return store.read(ALERTS, _SCHEMAS[ALERTS]).orderBy("Name", "LastReceivedAt")
 
 
 STREAM_QUIET_CUSTOMERS_SQL = f"""

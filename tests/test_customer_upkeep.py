@@ -137,3 +137,7 @@ def test_quiet_customers_are_reported_while_silent_and_only_once(spark, tmp_path
     assert run(4, 200, "Ana Sousa") == [("Ana Sousa", 0, 1, Decimal("6.25"))]
     assert run(5, 500, "Ana Sousa") == [
         ("Ana Sousa", 0, 1, Decimal("6.25")), ("Ana Sousa", 200, 2, Decimal("12.50")), ("Bo Lund", 180, 3, Decimal("18.75"))]
+    run(6, 450, "Bo Lund")  # a line that arrived earlier but comes later still counts
+    assert run(7, 700, "malformed") == [
+        ("Ana Sousa", 0, 1, Decimal("6.25")), ("Ana Sousa", 200, 2, Decimal("12.50")), ("Ana Sousa", 500, 3, Decimal("18.75")),
+        ("Bo Lund", 180, 3, Decimal("18.75")), ("Bo Lund", 450, 4, Decimal("25.00"))]
