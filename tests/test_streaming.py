@@ -7,6 +7,7 @@ import tempfile
 
 from helpers import HANDMADE, export_frame
 from ledgerline.schema import LIST_FIELDS
+from ledgerline.session import settings
 from ledgerline.sources.tablestore import TableStore
 from ledgerline.streaming import export_stream
 
@@ -80,3 +81,14 @@ def test_seen_lines_are_kept_in_as_many_partitions_as_cores(spark, tmp_path):
     assert lines.count() == len(HANDMADE)
     kept = [part for part in (tmp_path / "checkpoint/state/0").iterdir() if part.name.isdigit()]
     assert len(kept) == min(60, max(8, spark.sparkContext.defaultParallelism))
+
+
+def test_first_seen_customers_keep_lines_and_names_in_as_many_partitions_as_cores(spark, tmp_path):
+    land(export_frame(spark, HANDMADE, received_at=FIRST), str(tmp_path / "landing"), "a")
+    with settings(spark, {"spark.sql.shuffle.partitions": "60"}):
+        stream = export_stream.read_landed_export(spark, str(tmp_path / "landing/*"))
+        seen = export_stream.stream_first_seen_customers(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert {row["Name"] for row in seen.collect()} == {line["Name"] for line in HANDMADE}
+    for operator in (tmp_path / "checkpoint/state").iterdir():
+        kept = [part for part in operator.iterdir() if part.name.isdigit()]
+        assert len(kept) == min(60, max(8, spark.sparkContext.defaultParallelism))
