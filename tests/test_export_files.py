@@ -83,3 +83,17 @@ def test_highest_ids_follow_commits_and_replacements(spark):
     assert store.highest({"t": "ID"}) == {"t": 9}
     store.commit(replace={"t": frame(2)})
     assert store.highest({"t": "ID"}) == {"t": 2}
+
+
+def test_many_batch_folders_are_listed_in_few_tasks(spark):
+    context, batches = spark.sparkContext, 4 * spark.sparkContext.defaultParallelism + 8
+    folder = land({f"batch_id={batch}/a.txt": lines_of(HANDMADE[:1]) for batch in range(1, batches + 1)})
+    context.setJobGroup("listing", "list export folders")
+    try:
+        found = read_export_files(spark, folder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) < batches
+    assert found.count() == batches
