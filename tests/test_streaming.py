@@ -92,3 +92,13 @@ def test_first_seen_customers_keep_lines_and_names_in_as_many_partitions_as_core
     for operator in (tmp_path / "checkpoint/state").iterdir():
         kept = [part for part in operator.iterdir() if part.name.isdigit()]
         assert len(kept) == min(60, max(8, spark.sparkContext.defaultParallelism))
+
+
+def test_merges_of_a_stream_adapt_their_plans(spark, tmp_path, monkeypatch):
+    adaptive = []
+    monkeypatch.setattr(export_stream.merge, "merge_lines", lambda lines, store: adaptive.append(
+        (lines.count(), lines.sparkSession.conf.get("spark.sql.adaptive.enabled"))))
+    land(export_frame(spark, HANDMADE), str(tmp_path / "landing"), "a")
+    stream = export_stream.read_landed_export(spark, str(tmp_path / "landing/*"))
+    export_stream.stream_merge(stream, TableStore(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))
+    assert adaptive == [(len(HANDMADE), "true")]
