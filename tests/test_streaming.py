@@ -94,6 +94,32 @@ def test_first_seen_customers_keep_lines_and_names_in_as_many_partitions_as_core
         assert len(kept) == min(60, max(8, spark.sparkContext.defaultParallelism))
 
 
+def test_first_seen_customers_save_little_state_and_count_a_replayed_trigger_once(spark, tmp_path):
+    first = export_frame(spark, HANDMADE[:2], batch_id=1, received_at=FIRST)
+    land(first, str(tmp_path / "landing"), "a")
+    land(export_frame(spark, HANDMADE[:3], batch_id=2, received_at=SECOND), str(tmp_path / "landing"), "b")
+    land(first, str(tmp_path / "landing"), "c")
+
+    def run():
+        stream = export_stream.read_landed_export(spark, str(tmp_path / "landing/*"), files_per_trigger=1)
+        seen = export_stream.stream_first_seen_customers(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        return {row["Name"]: (row["FirstBatchID"], row["Lines"]) for row in seen.collect()}
+
+    expected = {"Anabela Reis": (1, 2), "Ana de Sousa": (1, 2), "Liam O'Neil": (2, 1)}
+    assert run() == expected
+    state = tmp_path / "checkpoint/state"
+    assert [operator.name for operator in state.iterdir()] == ["0"]
+    assert list(state.glob("0/*/*.changelog"))
+    # Stopped before its last trigger that brought lines was recorded as done.
+    for commit in ("1", ".1.crc", "2", ".2.crc"):
+        (tmp_path / "checkpoint/commits" / commit).unlink(missing_ok=True)
+    for entry in ("2", ".2.crc"):
+        (tmp_path / "checkpoint/offsets" / entry).unlink(missing_ok=True)
+    assert run() == expected
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.count() > written.distinct().count()
+
+
 def test_merges_of_a_stream_adapt_their_plans(spark, tmp_path, monkeypatch):
     adaptive = []
     monkeypatch.setattr(export_stream.merge, "merge_lines", lambda lines, store: adaptive.append(
