@@ -31,7 +31,7 @@ from ledgerline.plans.normalize import _VALID as _SQL_VALID
 from ledgerline.plans.normalize import _positions_sql as _sql_positions
 from ledgerline.functions.calendar import parse_compact_date
 from ledgerline.operators.validate import with_reason
-from ledgerline.session import checkpointed
+from ledgerline.session import checkpointed, together
 from ledgerline.schema import EXPORT_LINES, SHOP_SCHEMAS, primary_key
 from ledgerline.sources.export import LINE_KEY, dedup_export_lines
 from ledgerline.sources.tablestore import TableStore, spooled
@@ -106,63 +106,73 @@ def merge_lines(export: DataFrame, out: TableStore) -> DataFrame:
     customers, categories = cur["shop_customers"], cur["shop_categories"]
     products = cur["shop_products"]
 
-    new_regions = (valid.select("Region").distinct()
-                   .join(regions.select("Region"), "Region", "left_anti"))
     top = out.highest({name: primary_key(name) for name in SHOP_SCHEMAS})
     empty: set[str] = set()
-    new_regions = _add_members(new_regions, ["Region"], "RegionID", top["shop_regions"] + 1,
-                               SHOP_SCHEMAS["shop_regions"], empty, "shop_regions")
-    region_lookup = build_lookup(regions.unionByName(new_regions), "Region", "Region", "RegionID")
-
-    country_pairs = resolve_foreign_key(valid.select("Country", "Region").distinct(), region_lookup,
-                                        "Region", "RegionID", "region")
-    new_countries = (country_pairs.join(countries.select("Country"), "Country", "left_anti")
-                     .groupBy("Country").agg(F.max("RegionID").alias("RegionID")))
-    new_countries = _add_members(new_countries, ["Country"], "CountryID", top["shop_countries"] + 1,
-                                 SHOP_SCHEMAS["shop_countries"], empty, "shop_countries")
-    country_lookup = build_lookup(countries.unionByName(new_countries), "Country", "Country",
-                                  "CountryID")
-
-    category_positions = unnest_linked_lists(valid, CATEGORY_LISTS, keep=LINE_KEY)
-    new_categories = _earliest_variants(
-        category_positions.join(categories.select("ProductCategory"), "ProductCategory",
-                                "left_anti"),
-        "ProductCategory", ["ProductCategoryDescription"])
-    new_categories = _add_members(new_categories,
-                                  ["ProductCategory", "ProductCategoryDescription"],
-                                  "ProductCategoryID", top["shop_categories"] + 1,
-                                  SHOP_SCHEMAS["shop_categories"], empty, "shop_categories")
-    category_lookup = build_lookup(categories.unionByName(new_categories), "ProductCategory",
-                                   "ProductCategory", "ProductCategoryID")
-
-    unseen_products = product_positions(valid).join(products.select("ProductName"), "ProductName",
-                                                    "left_anti")
-    kept = _earliest_variants(unseen_products, "ProductName", ["ProductUnitPrice", "ProductCategory"])
-    kept = resolve_foreign_key(kept, category_lookup, "ProductCategory", "ProductCategoryID",
-                               "product category")
-    triples = kept.select("ProductName", "ProductUnitPrice", "ProductCategoryID").distinct()
-    new_products = _add_members(triples,
-                                ["ProductName", "ProductUnitPrice", "ProductCategoryID"],
-                                "ProductID", top["shop_products"] + 1, SHOP_SCHEMAS["shop_products"],
-                                empty, "shop_products")
-    product_lookup = build_lookup(products.unionByName(new_products), "ProductName",
-                                  "ProductName", "ProductID")
-
-    tuples = split_person_name(valid.select("Name", "Address", "City", "Country").distinct())
-    tuples = resolve_foreign_key(tuples, country_lookup, "Country", "CountryID", "country").select(
-        "FirstName", "LastName", "Address", "City", "CountryID").distinct()
-    member_key = ["FirstName", "LastName", "Address", "City", "CountryID"]
-    new_customers = tuples.join(customers.select(*member_key), member_key, "left_anti")
-    new_customers = _add_members(
-        new_customers,
-        [F.concat("FirstName", "LastName"), "FirstName", "Address", "City", "CountryID"],
-        "CustomerID", top["shop_customers"] + 1, SHOP_SCHEMAS["shop_customers"], empty,
-        "shop_customers")
-    customer_lookup = build_lookup(customers.unionByName(new_customers), full_name(), "Name",
-                                   "CustomerID")
-
-    counts = valid.select(*LINE_KEY, list_length(FACT_LISTS).alias("_n"))
-    starts = ordered_offsets(counts, list(LINE_KEY), "_n", "_start").select(*LINE_KEY, "_start")
+
+    def places_and_customers() -> tuple[DataFrame, ...]:
+        new_regions = (valid.select("Region").distinct()
+                       .join(regions.select("Region"), "Region", "left_anti"))
+        new_regions = _add_members(new_regions, ["Region"], "RegionID", top["shop_regions"] + 1,
+                                   SHOP_SCHEMAS["shop_regions"], empty, "shop_regions")
+        region_lookup = build_lookup(regions.unionByName(new_regions), "Region", "Region", "RegionID")
+
+        country_pairs = resolve_foreign_key(valid.select("Country", "Region").distinct(), region_lookup,
+                                            "Region", "RegionID", "region")
+        new_countries = (country_pairs.join(countries.select("Country"), "Country", "left_anti")
+                         .groupBy("Country").agg(F.max("RegionID").alias("RegionID")))
+        new_countries = _add_members(new_countries, ["Country"], "CountryID", top["shop_countries"] + 1,
+                                     SHOP_SCHEMAS["shop_countries"], empty, "shop_countries")
+        country_lookup = build_lookup(countries.unionByName(new_countries), "Country", "Country",
+                                      "CountryID")
+
+        tuples = split_person_name(valid.select("Name", "Address", "City", "Country").distinct())
+        tuples = resolve_foreign_key(tuples, country_lookup, "Country", "CountryID", "country").select(
+            "FirstName", "LastName", "Address", "City", "CountryID").distinct()
+        member_key = ["FirstName", "LastName", "Address", "City", "CountryID"]
+        new_customers = tuples.join(customers.select(*member_key), member_key, "left_anti")
+        new_customers = _add_members(
+            new_customers,
+            [F.concat("FirstName", "LastName"), "FirstName", "Address", "City", "CountryID"],
+            "CustomerID", top["shop_customers"] + 1, SHOP_SCHEMAS["shop_customers"], empty,
+            "shop_customers")
+        customer_lookup = build_lookup(customers.unionByName(new_customers), full_name(), "Name",
+                                       "CustomerID")
+        return new_regions, new_countries, new_customers, customer_lookup
+
+    def categories_and_products() -> tuple[DataFrame, ...]:
+        category_positions = unnest_linked_lists(valid, CATEGORY_LISTS, keep=LINE_KEY)
+        new_categories = _earliest_variants(
+            category_positions.join(categories.select("ProductCategory"), "ProductCategory",
+                                    "left_anti"),
+            "ProductCategory", ["ProductCategoryDescription"])
+        new_categories = _add_members(new_categories,
+                                      ["ProductCategory", "ProductCategoryDescription"],
+                                      "ProductCategoryID", top["shop_categories"] + 1,
+                                      SHOP_SCHEMAS["shop_categories"], empty, "shop_categories")
+        category_lookup = build_lookup(categories.unionByName(new_categories), "ProductCategory",
+                                       "ProductCategory", "ProductCategoryID")
+
+        unseen_products = product_positions(valid).join(products.select("ProductName"), "ProductName",
+                                                        "left_anti")
+        kept = _earliest_variants(unseen_products, "ProductName", ["ProductUnitPrice", "ProductCategory"])
+        kept = resolve_foreign_key(kept, category_lookup, "ProductCategory", "ProductCategoryID",
+                                   "product category")
+        triples = kept.select("ProductName", "ProductUnitPrice", "ProductCategoryID").distinct()
+        new_products = _add_members(triples,
+                                    ["ProductName", "ProductUnitPrice", "ProductCategoryID"],
+                                    "ProductID", top["shop_products"] + 1, SHOP_SCHEMAS["shop_products"],
+                                    empty, "shop_products")
+        product_lookup = build_lookup(products.unionByName(new_products), "ProductName",
+                                      "ProductName", "ProductID")
+        return new_categories, new_products, product_lookup
+
+    def first_positions() -> DataFrame:
+        counts = valid.select(*LINE_KEY, list_length(FACT_LISTS).alias("_n"))
+        return ordered_offsets(counts, list(LINE_KEY), "_n", "_start").select(*LINE_KEY, "_start")
+
+    # Each of these is a row of small jobs, and none needs what another finds.
+    (new_regions, new_countries, new_customers, customer_lookup), (new_categories, new_products, product_lookup), starts = (
+        together(spark, places_and_customers, categories_and_products, first_positions))
     first_order_id = top["shop_order_details"] + 1
     # Names repeat heavily, so only narrow rows meet the lookup; the list texts
     # join by line key.

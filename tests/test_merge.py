@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -112,3 +113,13 @@ def test_a_long_backlog_loads_in_few_commits(spark, monkeypatch):
     assert {r["batch_id"] for r in merge.loaded_order_lines(out).collect()} == {1, 2, 3, 4}
     assert merge.load_in_batches(everything, out) == 3  # 1, 1 and the last
     assert {r["batch_id"] for r in merge.loaded_order_lines(out).collect()} == set(range(1, 8))
+
+
+def test_new_products_and_line_numbers_are_worked_out_at_the_same_time(spark, monkeypatch):
+    both = Barrier(2, timeout=60)
+    for name in ("product_positions", "ordered_offsets"):
+        def met(*given, step=getattr(merge, name)):
+            both.wait()
+            return step(*given)
+        monkeypatch.setattr(merge, name, met)
+    assert merge.merge_lines(export_frame(spark, HANDMADE), new_store(spark)).count() == 8
