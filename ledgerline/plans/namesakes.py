@@ -14,7 +14,7 @@ from ledgerline.functions.text import full_name
 from ledgerline.operators.keys import resolve_foreign_key
 from ledgerline.operators.ordering import ordered_offsets
 from ledgerline.operators.reshape import list_length, split_person_name
-from ledgerline.plans.load import WITHDRAWN, assert_integrity
+from ledgerline.plans.load import WITHDRAWN, assert_integrity, recorded_lines
 from ledgerline.plans.normalize import _ALL, _FIRST, _REST, FACT_LISTS, lookup_country
 from ledgerline.schema import ORDER_DETAILS, SHOP_SCHEMAS
 from ledgerline.session import checkpointed
@@ -26,7 +26,7 @@ _OWNER = ("FirstName", "LastName", "Address", "City", "CountryID")
 
 def _own_customers(out: TableStore) -> DataFrame:
     """(OrderID, NewCustomerID) of all order lines whose full name several customers share."""
-    recorded = out.read("export_checked_lines")
+    recorded = recorded_lines(out)
     numbered = recorded.where(F.col("Reason").isNull() | (F.col("Reason") == WITHDRAWN))
     sizes = numbered.select(*LINE_KEY, list_length(FACT_LISTS).alias("n"))
     starts = ordered_offsets(sizes, LINE_KEY, "n", "start")  # as the load numbered them

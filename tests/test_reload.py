@@ -41,6 +41,16 @@ def test_withdrawn_batch_leaves_with_what_only_it_brought(loaded):
     assert out.latest_version() == version
 
 
+def test_withdrawal_leaves_the_recorded_lines_as_they_are_and_a_new_load_ends_it(spark, loaded):
+    out, _ = loaded
+    recorded = out.manifest()["export_checked_lines"]
+    assert withdraw_batch(out, 2).order_details.count() == 6
+    assert out.manifest()["export_checked_lines"] == recorded
+    lines = out.read("export_checked_lines").drop("Reason")
+    assert normalize_export(lines, out).order_details.count() == 8
+    assert withdraw_batch(out, 2).order_details.count() == 6
+
+
 def test_price_comes_from_the_earliest_remaining_line(loaded):
     out, _ = loaded
     withdraw_batch(out, 1)
